@@ -185,10 +185,16 @@ def classify_archive_lines(lines: DataFrame) -> DataFrame:
     text = _strip_line(F.col("line"), F.col("line_no"))
     staged = lines.select("path", "line_no", "line", text.alias("_text"))
     skipped = (F.col("_text") == F.lit(HEADER)) | (F.col("_text") == "")
-    staged = staged.withColumn("_n", _field_count(F.col("_text"))).withColumn("_f", _parse_fields(F.col("_text")))
+    # Parse each line once: the generator (inline of a one-struct array) is a
+    # plan node the optimiser cannot fold into the per-field expressions below,
+    # so the CSV parser is not re-run for every field.
+    raw = [F.col(f"_f.`{c}`").alias(f"_raw_{c}") for c in TRIP_COLUMNS]
+    staged = staged.select(
+        "*", F.inline(F.array(F.struct(_field_count(F.col("_text")).alias("_n"), _parse_fields(F.col("_text")).alias("_f"))))
+    ).select("path", "line_no", "line", "_text", "_n", *raw)
     typed, oks = [], []
     for name, dtype in TRIP_FIELDS:
-        val, ok = _typed(F.col(f"_f.`{name}`"), dtype)
+        val, ok = _typed(F.col(f"_raw_{name}"), dtype)
         typed.append(val.alias(name))
         oks.append(ok)
     all_ok = oks[0]
