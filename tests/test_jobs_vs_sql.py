@@ -32,6 +32,10 @@ CASES = {
     "payment_mix_daily": R.PAYMENT_MIX_DAILY_SQL,
     "trip_duration_histogram": R.TRIP_DURATION_HISTOGRAM_SQL,
     "profile_trip_columns": R.PROFILE_TRIP_COLUMNS_SQL,
+    "pickup_date": R.PICKUP_DATE_SQL,
+    "truncate_to_day": R.TRUNCATE_TO_DAY_SQL,
+    "pickup_hour": R.PICKUP_HOUR_SQL,
+    "daily_archive_paths": R.DAILY_ARCHIVE_PATHS_SQL,
 }
 
 

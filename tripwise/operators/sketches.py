@@ -14,6 +14,7 @@ from tripwise.functions.temporal import duration_seconds
 from tripwise.operators.enrich import enriched_trips
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
 from tripwise.schema import DAYPART, DROPOFF_CELL, ENRICHED_COLUMNS, PICKUP_CELL, REPORT_DATE
+from tripwise.session import checkpoint_root
 from tripwise.sources.tables import read_trips
 
 # HLL sketch size: 2^14 buckets give about 0.8% relative standard error, and
@@ -55,7 +56,8 @@ def heavy_routes(enriched: DataFrame, share: float = 0.001) -> DataFrame:
     the number of cell pairs), which satisfies any estimate bound; the total
     is one scalar aggregate."""
     known = enriched.filter(F.col(PICKUP_CELL).isNotNull() & F.col(DROPOFF_CELL).isNotNull())
-    routes = known.groupBy(PICKUP_CELL, DROPOFF_CELL).agg(F.count(F.lit(1)).alias("est_trips"))
+    # the route table is read twice (total and filter): checkpoint it once
+    routes = known.groupBy(PICKUP_CELL, DROPOFF_CELL).agg(F.count(F.lit(1)).alias("est_trips")).checkpoint()
     # the total is a one-row table: broadcasting it has a proven size bound
     total = routes.agg(F.sum("est_trips").alias("n")).withColumn("_k", F.lit(0))
     threshold = F.col("n") * F.lit(share)
@@ -91,6 +93,7 @@ def approx_trip_quantiles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_heavy_routes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return heavy_routes(_enriched(spark, sf_dir), 0.001)
 
 

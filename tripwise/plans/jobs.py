@@ -165,22 +165,27 @@ def hex_parent_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cell_neighbor_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Own and ring counts per (pickup cell, day).
+    """Own and ring counts per (pickup cell, day), in one aggregation.
 
-    Each (cell, day) count is sent to its six neighbours (an explode of the
-    small daily-count table, not of trips), then summed per receiving cell and
-    joined back on (cell, day).
+    Each (cell, day) count is emitted once as its own count and once to each
+    of its six neighbours as ring count (an explode of the small daily-count
+    table, not of trips); one grouped sum then gives both, and cells that only
+    appear as neighbours are dropped.
     """
     daily = (
         _enriched(spark, sf_dir)
         .filter(F.col(PICKUP_CELL).isNotNull())
         .groupBy(PICKUP_CELL, F.to_date("pickup_datetime").alias(REPORT_DATE))
-        .agg(F.count(F.lit(1)).alias("own_count"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    sent = daily.select(F.explode(cell_ring(PICKUP_CELL)).alias(PICKUP_CELL), REPORT_DATE, "own_count")
-    ring = sent.groupBy(PICKUP_CELL, REPORT_DATE).agg(F.sum("own_count").alias("ring_count"))
-    return daily.join(ring, [PICKUP_CELL, REPORT_DATE], "left").select(
-        PICKUP_CELL, REPORT_DATE, "own_count", F.coalesce("ring_count", F.lit(0)).cast("long").alias("ring_count")
+    mine = F.struct(F.col(PICKUP_CELL).alias("cell"), F.col("n").alias("own"), F.lit(0).cast("long").alias("ring"))
+    sent = F.transform(cell_ring(PICKUP_CELL), lambda c: F.struct(c.alias("cell"), F.lit(0).cast("long").alias("own"),
+                                                                  F.col("n").alias("ring")))
+    parts = daily.select(REPORT_DATE, F.explode(F.concat(F.array(mine), sent)).alias("e"))
+    return (
+        parts.groupBy(F.col("e.cell").alias(PICKUP_CELL), REPORT_DATE)
+        .agg(F.sum("e.own").cast("long").alias("own_count"), F.sum("e.ring").cast("long").alias("ring_count"))
+        .filter(F.col("own_count") > 0)
     )
 
 
@@ -289,3 +294,62 @@ def payment_mix_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trip_duration_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.trip_duration_histogram(_cleaned(spark, sf_dir))
+
+
+# --- column functions applied to the whole trips table ---------------------------
+
+
+def pickup_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip with the calendar date of its pickup (no time zone)."""
+    from tripwise.functions.temporal import pickup_date as day
+
+    return read_trips(spark, sf_dir).select(*TRIP_COLUMNS, day("pickup_datetime").alias("pickup_date"))
+
+
+def truncate_to_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip with the midnight of its pickup day (the partition key)."""
+    from tripwise.functions.temporal import truncate_to_day as midnight
+
+    return read_trips(spark, sf_dir).select(*TRIP_COLUMNS, midnight("pickup_datetime").alias("pickup_day_start"))
+
+
+def pickup_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip with the hour of day (0-23) of its pickup."""
+    from tripwise.functions.temporal import pickup_hour as hour
+
+    return read_trips(spark, sf_dir).select(*TRIP_COLUMNS, hour("pickup_datetime").alias("pickup_hour"))
+
+
+def geo_point(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip with its two end points as (lon, lat) structs; a missing or
+    impossible coordinate gives a NULL point (the strict form raises)."""
+    from tripwise.functions.geo import geo_point as point
+
+    return read_trips(spark, sf_dir).select(
+        *TRIP_COLUMNS,
+        point("pickup_longitude", "pickup_latitude", strict=False).alias("pickup_point"),
+        point("dropoff_longitude", "dropoff_latitude", strict=False).alias("dropoff_point"),
+    )
+
+
+def daily_archive_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day of the window, empty days included, with the zero-padded path
+    parts of its archive location and the number of raw trips it holds."""
+    s, e = window.parse_window(START, END)
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY"))).alias("archive_date")
+    )
+    counts = (
+        window.extract_date_range(read_trips(spark, sf_dir), s, e)
+        .groupBy(F.to_date("pickup_datetime").alias("archive_date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    return days.join(counts, "archive_date", "left").select(
+        "archive_date",
+        F.date_format("archive_date", "yyyy").alias("year"),
+        F.date_format("archive_date", "MM").alias("month"),
+        F.date_format("archive_date", "dd").alias("day"),
+        F.concat_ws("/", F.date_format("archive_date", "yyyy"), F.date_format("archive_date", "MM"),
+                    F.date_format("archive_date", "dd")).alias("archive_path"),
+        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
+    )

@@ -165,3 +165,19 @@ PROFILE_TRIP_COLUMNS_SQL = " UNION ALL ".join(
     f"count(DISTINCT {c}) AS distinct_values FROM trips"
     for c in [x.strip() for x in _TRIP_COLS.split(",")]
 )
+
+PICKUP_DATE_SQL = f"SELECT {_TRIP_COLS}, CAST(pickup_datetime AS DATE) AS pickup_date FROM trips"
+
+TRUNCATE_TO_DAY_SQL = f"SELECT {_TRIP_COLS}, date_trunc('day', pickup_datetime) AS pickup_day_start FROM trips"
+
+PICKUP_HOUR_SQL = f"SELECT {_TRIP_COLS}, CAST(hour(pickup_datetime) AS BIGINT) AS pickup_hour FROM trips"
+
+DAILY_ARCHIVE_PATHS_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS archive_date
+              FROM range(DATE '2014-03-01', DATE '2014-03-08', INTERVAL 1 DAY) t(d)),
+c AS (SELECT CAST(pickup_datetime AS DATE) AS archive_date, count(*) AS trips FROM trips WHERE {_IN_WINDOW} GROUP BY 1)
+SELECT days.archive_date, strftime(days.archive_date, '%Y') AS year, strftime(days.archive_date, '%m') AS month,
+       strftime(days.archive_date, '%d') AS day, strftime(days.archive_date, '%Y/%m/%d') AS archive_path,
+       COALESCE(c.trips, 0) AS trips
+FROM days LEFT JOIN c ON c.archive_date = days.archive_date
+"""

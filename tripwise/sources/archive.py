@@ -286,3 +286,18 @@ def restore_from_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         DEFAULT_START,
         DEFAULT_END,
     )
+
+
+def export_csv(df: DataFrame, location: str) -> str:
+    """Export a whole table as comma-separated files with a header line, as
+    a new snapshot of ``location``, with the options that round-trip rows."""
+    return snapshots.publish(df, location, fmt="csv", options=CSV_OPTIONS)
+
+
+def export_csv_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exports the window's cleaned trips and reads the files back."""
+    from tripwise.operators.cleaning import clean_trips
+
+    location = table_path(spark, sf_dir, "export_csv/clean_trips")
+    export_csv(clean_trips(read_trips(spark, sf_dir), DEFAULT_START, DEFAULT_END), location)
+    return snapshots.read_current(spark, location, fmt="csv", options=CSV_OPTIONS)

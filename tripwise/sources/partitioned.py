@@ -117,3 +117,16 @@ def replace_table_schema_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     location = table_path(spark, sf_dir, "replace_table_schema/trips")
     write_day_partitioned(clean_trips(read_trips(spark, sf_dir), DEFAULT_START, DEFAULT_END), location)
     return replace_table_schema(spark, location)
+
+
+def materialize_overwrite(df: DataFrame, location: str) -> DataFrame:
+    """Write a query result as the table at ``location``, replacing what it
+    held (atomically, as a new snapshot), and return the stored rows."""
+    snapshots.publish(df, location)
+    return snapshots.read_current(df.sparkSession, location)
+
+
+def materialize_overwrite_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stores the window's cleaned trips as a table and reads them back."""
+    location = table_path(spark, sf_dir, "materialize_overwrite/clean_trips")
+    return materialize_overwrite(clean_trips(read_trips(spark, sf_dir), DEFAULT_START, DEFAULT_END), location)
