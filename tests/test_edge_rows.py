@@ -173,3 +173,21 @@ def test_top_n_ties_go_to_earlier_dates_then_cells(spark):
     counts = report.count_pickup_cells(enriched).orderBy("report_date", F.asc_nulls_first("pickup_hexagon_r9"))
     want = [(r.pickup_hexagon_r9, r.report_date) for r in counts.collect()][:10]
     assert sorted((r.pickup_hexagon_r9, r.report_date) for r in top) == sorted(want)
+
+
+def test_anomalies_flag_impossible_trips_and_few_others(spark, sf001):
+    from tripwise.operators import models
+    from tripwise.sources.tables import read_trips
+
+    cleaned = cleaning.clean_trips(read_trips(spark, sf001))
+    # made-up trips: 100 miles in five minutes, and a trip ending before it starts
+    odd = frame(spark, [
+        trip(trip_distance=Decimal("100.00"), dropoff_datetime=dt.datetime(2014, 3, 3, 10, 5, 0)),
+        trip(dropoff_datetime=dt.datetime(2014, 3, 3, 9, 0, 0), tip_amount=Decimal("0.10")),
+    ])
+    flagged = models.anomalous_trips(cleaned.unionByName(odd))
+    planted = (F.col("trip_distance") == 100) | (F.col("tip_amount") == Decimal("0.10"))
+    mine = flagged.filter(planted & (F.col("pickup_datetime") == dt.datetime(2014, 3, 3, 10, 0, 0))).collect()
+    assert len(mine) == 2 and all("impossible_speed" in r.reasons for r in mine)
+    assert flagged.count() < 0.1 * cleaned.count()
+    assert flagged.select(*TRIP_COLUMNS).exceptAll(cleaned.unionByName(odd)).count() == 0

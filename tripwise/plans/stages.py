@@ -27,7 +27,7 @@ from tripwise.functions.h3 import DEFAULT_RESOLUTION
 from tripwise.functions.temporal import DateLike, parse_window
 from tripwise.operators.cleaning import clean_trips
 from tripwise.operators.enrich import add_enrichment
-from tripwise.operators.report import DEFAULT_TOP_N, hotspot_report_union
+from tripwise.operators.report import DEFAULT_TOP_N, hotspot_report
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
 from tripwise.schema import ENRICHED_COLUMNS, PICKUP_DATE, REPORT_COLUMNS, REPORT_DATE, TRIP_COLUMNS
 from tripwise.session import table_path
@@ -80,12 +80,13 @@ def report_stage(
     n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
     """Rank the stored enriched window and replace the report table,
-    partitioned by report_date. Each ranking reads only its cell columns and
-    the window's partitions of the stored table."""
+    partitioned by report_date. The scan reads only the cell and time columns
+    of the window's partitions; the three rankings share it (one GROUPING SETS
+    aggregate)."""
     s, e = parse_window(start, end)
     p = _paths(root)
     enriched = snapshots.read_current(spark, p["enriched"]).filter(F.col(PICKUP_DATE).between(F.lit(s), F.lit(e)))
-    rows = hotspot_report_union(enriched, n)
+    rows = hotspot_report(enriched, n)
     snapshots.publish(rows.coalesce(1), p["report"], [REPORT_DATE])
     return snapshots.read_current(spark, p["report"]).select(*REPORT_COLUMNS)
 
