@@ -63,16 +63,15 @@ def export_daily_csv(
         F.date_format(day, "MM").alias("month"),
         F.date_format(day, "dd").alias("day"),
     )
-    # repartition by day keeps each day's rows together per file set; the
-    # hash salt spreads a busy day over several writers.
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS]), F.lit(4))
-    parts = parts.repartition("year", "month", "day", salt)
+    # No shuffle: each task writes its rows into the day folders it touches.
+    # Read from a day-partitioned table, a task holds a single day already.
     target = snapshots._new_snapshot_path(archive_root)
     try:
         (
             parts.write.mode("errorifexists")
             .partitionBy("year", "month", "day")
             .options(**CSV_OPTIONS)
+            .option("maxRecordsPerFile", "5000000")
             .csv(target)
         )
         for d in window_days(s, e):

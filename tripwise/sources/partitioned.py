@@ -22,21 +22,33 @@ from tripwise.sources import snapshots
 from tripwise.sources.tables import read_trips
 
 
+# Rows per output file: caps file size however large a day gets.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def with_pickup_date(df: DataFrame, files_per_day: int | None = None) -> DataFrame:
-    """Add the partition column and spread each day over ``files_per_day``
-    writers by a hash of the row, so one busy day never lands in one task and
-    a retried task rebuilds exactly the same files."""
-    spark = df.sparkSession
-    if files_per_day is None:
-        files_per_day = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    """Add the partition column.
+
+    By default nothing is shuffled: each task writes its rows into the day
+    folders it touches (Spark groups a task's rows by partition before
+    writing), which is cheapest when the input is already roughly ordered by
+    time. ``files_per_day`` instead clusters each day into that many writers
+    by a hash of the row -- a shuffle, but deterministic, so a retried task
+    rebuilds exactly the same files.
+    """
     out = df.withColumn(PICKUP_DATE, F.to_date("pickup_datetime"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    return out.repartition(F.col(PICKUP_DATE), salt)
+    if files_per_day:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+        out = out.repartition(F.col(PICKUP_DATE), salt)
+    return out
 
 
 def write_day_partitioned(df: DataFrame, location: str, files_per_day: int | None = None) -> str:
     """Publish ``df`` (without the partition column) as the table's new snapshot."""
-    return snapshots.publish(with_pickup_date(df, files_per_day), location, [PICKUP_DATE])
+    return snapshots.publish(
+        with_pickup_date(df, files_per_day), location, [PICKUP_DATE],
+        options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)},
+    )
 
 
 def read_table_rows(spark: SparkSession, location: str) -> DataFrame:

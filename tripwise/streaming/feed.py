@@ -14,11 +14,13 @@ arrives: no watermark drops anything.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.functions.h3 import DEFAULT_RESOLUTION, hex_cell
 from tripwise.functions.temporal import truncate_to_hour, whole_seconds_floor
@@ -51,8 +53,11 @@ def earliest_copies(messages: DataFrame) -> DataFrame:
 # --- committed batch folders ---------------------------------------------------
 
 
+BATCH = "batch"
+
+
 def _batch_prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}-"
+    return f"{BATCH}={batch_id:012d}-"
 
 
 def committed_batches(spark: SparkSession, location: str) -> dict[int, str]:
@@ -63,22 +68,27 @@ def committed_batches(spark: SparkSession, location: str) -> dict[int, str]:
     fs, p = snapshots._hadoop(spark, location)
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("b") and fs.exists(st.getPath().suffix("/" + snapshots.MARKER)):
-            bid = int(name[1:13])
+        if st.isDirectory() and name.startswith(BATCH + "=") and fs.exists(st.getPath().suffix("/" + snapshots.MARKER)):
+            bid = int(name[len(BATCH) + 1:len(BATCH) + 13])
             out.setdefault(bid, f"{location.rstrip('/')}/{name}")
     return out
 
 
 def read_append_table(spark: SparkSession, location: str) -> DataFrame:
-    """All committed batches of an append table."""
-    folders = [f for _, f in sorted(committed_batches(spark, location).items())]
-    if not folders:
+    """All committed batches of an append table, in one scan.
+
+    Batch folders are a partition level (``batch=<id>-<tag>``), so the table
+    root reads as one dataset and pruning on the committed batch names skips
+    any folder a stopped run left without its marker."""
+    batches = committed_batches(spark, location)
+    if not batches:
         return spark.createDataFrame([], FEED_SCHEMA)
-    parts = [snapshots.read_snapshot(spark, f) for f in folders]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    first = next(iter(batches.values()))
+    schema = T.StructType.fromJson(json.loads(snapshots._read_text(spark, f"{first}/{snapshots.SCHEMA_FILE}")))
+    names = [f.split("/")[-1].split("=", 1)[1] for f in batches.values()]
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
+    df = spark.read.schema(full).parquet(location)
+    return df.filter(F.col(BATCH).isin(names)).select(*[f.name for f in schema.fields])
 
 
 def _write_batch(df: DataFrame, location: str, batch_id: int, partition_by: list[str]) -> None:
@@ -90,8 +100,6 @@ def _write_batch(df: DataFrame, location: str, batch_id: int, partition_by: list
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
-        from pyspark.sql import types as T
-
         snapshots._write_text(spark, f"{target}/{snapshots.SCHEMA_FILE}", T.StructType(fields).json())
         snapshots._write_text(spark, f"{target}/{snapshots.MARKER}", "")
     except BaseException:
@@ -99,6 +107,24 @@ def _write_batch(df: DataFrame, location: str, batch_id: int, partition_by: list
         raise
 
 
+def _seen_ids(spark: SparkSession, location: str, fresh: DataFrame, partition_by: list[str]) -> DataFrame:
+    """msg_ids already ingested that could collide with this batch.
+
+    A redelivery repeats the message's content, so it has the same pickup
+    date: only the day partitions present in the batch (a handful, collected
+    as a bounded list of dates) are read, and partition pruning skips the
+    rest of the table."""
+    seen = read_append_table(spark, location)
+    if PICKUP_DATE in partition_by:
+        days = [r[0] for r in fresh.select(F.to_date("pickup_datetime")).distinct().collect()]
+        known = [d for d in days if d is not None]
+        cond = F.col(PICKUP_DATE).isin(known) if known else F.lit(False)
+        if any(d is None for d in days):
+            cond = cond | F.col(PICKUP_DATE).isNull()
+        seen = seen.filter(cond)
+    return seen.select("msg_id")
+
+
 def ingest_batch(location: str, partition_by: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending the batch's new messages exactly once."""
 
@@ -109,7 +135,7 @@ def ingest_batch(location: str, partition_by: list[str]) -> Callable[[DataFrame,
             return  # replay of a committed batch
         fresh = earliest_copies(batch)
         if done:
-            seen = read_append_table(spark, location).select("msg_id")
+            seen = _seen_ids(spark, location, fresh, partition_by)
             fresh = fresh.join(seen, "msg_id", "left_anti")
         if partition_by:
             fresh = fresh.withColumn(PICKUP_DATE, F.to_date("pickup_datetime"))
