@@ -18,7 +18,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,17 +191,82 @@ def current_trips(winners: DataFrame) -> DataFrame:
     return winners.filter(F.col("action") != "void").select("trip_ref", "revision", "received_at", "msg_id", *TRIP_COLUMNS)
 
 
+# Winners live in hash buckets of trip_ref; each bucket keeps its own
+# committed snapshots, so a batch rewrites only the buckets it touches.
+WINNER_BUCKETS = 64
+_COMMITS = "_commits"
+
+
+def _bucket_of(col: str = "trip_ref") -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(WINNER_BUCKETS)).cast("int")
+
+
+def _current_bucket_snaps(spark: SparkSession, location: str) -> dict[int, str]:
+    """Newest committed snapshot name of every bucket."""
+    out: dict[int, str] = {}
+    root = location.rstrip("/")
+    if not snapshots._exists(spark, root):
+        return out
+    fs, p = snapshots._hadoop(spark, root)
+    commits = f"{root}/{_COMMITS}"
+    done = set()
+    if snapshots._exists(spark, commits):
+        cfs, cp = snapshots._hadoop(spark, commits)
+        done = {st.getPath().getName() for st in cfs.listStatus(cp)}
+    for b in fs.listStatus(p):
+        name = b.getPath().getName()
+        if not (b.isDirectory() and name.startswith("bucket=")):
+            continue
+        snaps = sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(b.getPath())
+                       if st.isDirectory() and st.getPath().getName().startswith("snap="))
+        snaps = [x for x in snaps if x in done]
+        if snaps:
+            out[int(name.split("=", 1)[1])] = snaps[-1]
+    return out
+
+
+def read_winners(spark: SparkSession, location: str, buckets: list[int] | None = None) -> DataFrame:
+    """The latest-revision table (voids included): per bucket, its newest
+    committed snapshot; bucket and snapshot are partition columns, so only
+    the chosen folders are read."""
+    current = _current_bucket_snaps(spark, location)
+    if buckets is not None:
+        current = {b: v for b, v in current.items() if b in set(buckets)}
+    schema = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType()),
+                                                      T.StructField("snap", T.StringType())])
+    if not current:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    keys = [f"{b}/{v}" for b, v in current.items()]
+    df = spark.read.schema(schema).parquet(location)
+    return df.filter(F.concat_ws("/", F.col("bucket").cast("string"), F.col("snap")).isin(keys)).select(*FEED_COLUMNS)
+
+
 def upsert_batch(location: str, after: Callable[[SparkSession], None] | None = None):
-    """foreachBatch function merging a batch into the winners table: the new
-    snapshot holds, per trip_ref, the newest revision seen so far."""
+    """foreachBatch function merging a batch into the winners table.
+
+    Only the buckets of the batch's trip_refs (a bounded list) are read,
+    merged with the batch and written, as one new snapshot per touched bucket
+    in a single write; a commit marker then makes them current. Replaying a
+    batch gives the same winners, since the newest revision wins either way.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = batch.filter(F.col("trip_ref").isNotNull()).select(*FEED_COLUMNS)
-        if snapshots.table_exists(spark, location):
-            incoming = snapshots.read_current(spark, location).select(*FEED_COLUMNS).unionByName(incoming)
-        merged = latest_revisions(incoming)
-        snapshots.publish(merged, location)
+        touched = [r[0] for r in incoming.select(_bucket_of().alias("b")).distinct().collect()]
+        if touched:
+            old = read_winners(spark, location, touched)
+            merged = latest_revisions(old.unionByName(incoming))
+            snap = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            out = merged.withColumn("bucket", _bucket_of()).withColumn("snap", F.lit(snap))
+            target = location.rstrip("/")
+            try:
+                out.write.mode("append").partitionBy("bucket", "snap").parquet(target)
+            except BaseException:
+                for b in touched:
+                    snapshots._remove_own(spark, f"{target}/bucket={b}/snap={snap}")
+                raise
+            snapshots._write_text(spark, f"{target}/{_COMMITS}/{snap}", "")
         if after is not None:
             after(spark)
 
@@ -210,7 +275,7 @@ def upsert_batch(location: str, after: Callable[[SparkSession], None] | None = N
 
 def upsert_latest_trip_revision(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
     run_available(read_feed_stream(spark, feed_folder), upsert_batch(location), f"{location.rstrip('/')}/_checkpoint")
-    return current_trips(snapshots.read_current(spark, location))
+    return current_trips(read_winners(spark, location))
 
 
 # --- aggregates over the stream ----------------------------------------------------
@@ -287,7 +352,7 @@ def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFra
 
 def refresh_report(winners_location: str, report_location: str, start=DEFAULT_START, end=DEFAULT_END, n=DEFAULT_TOP_N):
     def after(spark: SparkSession) -> None:
-        trips = current_trips(snapshots.read_current(spark, winners_location)).select(*TRIP_COLUMNS)
+        trips = current_trips(read_winners(spark, winners_location)).select(*TRIP_COLUMNS)
         report = hotspot_report(add_enrichment(clean_trips(trips, start, end)), n).select(*REPORT_COLUMNS)
         snapshots.publish(report.coalesce(1), report_location)
 
