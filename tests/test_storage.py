@@ -181,3 +181,16 @@ def test_window_run_is_idempotent_and_locked(spark, sf0001, scratch):
             stages.trip_window_run(trips, root)
     with pytest.raises(ValueError):
         stages.trip_window_run(trips, root, "2014-03-01", "not-a-date")
+
+
+def test_quarantine_is_stored_apart_and_complete(spark, sf001, scratch):
+    loc = os.path.join(fresh(scratch, "quarantine"), "t")
+    trips = read_trips(spark, sf001)
+    rejected = partitioned.quarantine_split(trips, loc)
+    stored = snapshots.read_current(spark, loc)
+    kept = stored.filter("verdict = 'kept'").select(*TRIP_COLUMNS)
+    assert same_rows(rejected, cleaning.quarantine_rejected_trips(trips))
+    assert same_rows(kept.unionByName(rejected.select(*TRIP_COLUMNS)), window.extract_date_range(trips))
+    assert same_rows(kept, cleaning.apply_rules(window.extract_date_range(trips), cleaning.default_rules()))
+    plan = stored.filter("verdict = 'rejected'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan

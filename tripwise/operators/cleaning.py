@@ -130,18 +130,22 @@ def quarantine_rejected_trips(
 ) -> DataFrame:
     """In-window rows broken by at least one rule, with the names of all the
     rules they break (in rule order); repeats kept."""
-    rules = default_rules()
-    reasons = F.filter(
-        F.array(*[F.when(F.coalesce(r.test, F.lit(False)), F.lit(r.name)) for r in rules]),
-        lambda x: x.isNotNull(),
-    )
     return (
         trips.filter(in_window(start, end))
-        .select(*TRIP_COLUMNS, reasons.alias("reasons"))
+        .select(*TRIP_COLUMNS, rule_reasons().alias("reasons"))
         .filter(F.size("reasons") > 0)
     )
 
 
+def rule_reasons(rules: Iterable[Rule] | None = None) -> Column:
+    """Names of the rules whose test is TRUE for a row, in rule order."""
+    rules = list(default_rules() if rules is None else rules)
+    return F.filter(
+        F.array(*[F.when(F.coalesce(r.test, F.lit(False)), F.lit(r.name)) for r in rules]),
+        lambda x: x.isNotNull(),
+    )
+
+
 def rejection_breakdown(trips: DataFrame, start: DateLike = DEFAULT_START, end: DateLike = DEFAULT_END) -> DataFrame:
     """Per window day with rows and per rule, how many rows the rule rejects
     (0 allowed). One aggregation pass: a conditional count per rule, then an

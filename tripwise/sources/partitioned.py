@@ -142,3 +142,24 @@ def materialize_overwrite_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores the window's cleaned trips as a table and reads them back."""
     location = table_path(spark, sf_dir, "materialize_overwrite/clean_trips")
     return materialize_overwrite(clean_trips(read_trips(spark, sf_dir), DEFAULT_START, DEFAULT_END), location)
+
+
+def quarantine_split(
+    trips: DataFrame, location: str, start: DateLike = DEFAULT_START, end: DateLike = DEFAULT_END
+) -> DataFrame:
+    """Store the window's rows apart by verdict in one pass: rows broken by a
+    cleaning rule (with the names of the rules) under ``verdict=rejected``,
+    the others under ``verdict=kept``. Returns the stored rejected rows."""
+    from tripwise.operators.cleaning import rule_reasons
+
+    s, e = parse_window(start, end)
+    rows = extract_date_range(trips, s, e).select(*TRIP_COLUMNS, rule_reasons().alias("reasons"))
+    verdict = F.when(F.size("reasons") > 0, F.lit("rejected")).otherwise(F.lit("kept"))
+    snapshots.publish(rows.withColumn("verdict", verdict), location, ["verdict"])
+    stored = snapshots.read_current(trips.sparkSession, location)
+    return stored.filter(F.col("verdict") == "rejected").select(*TRIP_COLUMNS, "reasons")
+
+
+def quarantine_rejected_trips_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    location = table_path(spark, sf_dir, "quarantine_rejected_trips/trips_by_verdict")
+    return quarantine_split(read_trips(spark, sf_dir), location, DEFAULT_START, DEFAULT_END)
