@@ -42,7 +42,7 @@ def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-10, max_iter: int = 400
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, max_iter: int = 400
 ) -> DataFrame:
     """PageRank with uniform teleport; nodes without out-edges spread their
     score over all nodes.
@@ -52,7 +52,10 @@ def pagerank(
     dangling rows left empty, so an iteration needs no global sum and reads
     the previous scores once. Blocks of iterations therefore chain lazily in
     one plan; each block ends with a checkpoint (cutting lineage) and a
-    convergence check on the largest relative change.
+    convergence check on the largest relative change over the block. Scores
+    contract by the damping factor per iteration, so once a block changes
+    scores by less than ``rel_tol`` the remaining error is about a quarter of
+    that.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
