@@ -191,3 +191,18 @@ def test_anomalies_flag_impossible_trips_and_few_others(spark, sf001):
     assert len(mine) == 2 and all("impossible_speed" in r.reasons for r in mine)
     assert flagged.count() < 0.1 * cleaned.count()
     assert flagged.select(*TRIP_COLUMNS).exceptAll(cleaned.unionByName(odd)).count() == 0
+
+
+def test_window_ignores_the_session_time_zone(spark):
+    rows = [trip(pickup_datetime=dt.datetime(2014, 3, 1, 0, 30)), trip(pickup_datetime=dt.datetime(2014, 3, 7, 23, 30)),
+            trip(pickup_datetime=dt.datetime(2014, 2, 28, 23, 30))]
+    df = frame(spark, rows)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = window.extract_date_range(df).count()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = window.extract_date_range(df).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ny == tokyo == 2

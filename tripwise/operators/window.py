@@ -19,7 +19,8 @@ DEFAULT_END = "2014-03-07"
 
 
 def _ntz(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    # from text, so no session or process time zone is involved
+    return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_window(start: DateLike, end: DateLike, col: str = "pickup_datetime") -> Column:
