@@ -55,7 +55,3 @@ def enriched_trips(
     The costly cell lookup runs after cleaning and dedup, on the fewest rows.
     """
     return add_enrichment(clean_trips(trips, start, end), resolution)
-
-
-def pickup_day(col: str = "pickup_datetime"):
-    return F.to_date(F.col(col))
