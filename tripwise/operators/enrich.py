@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripwise.functions.h3 import DEFAULT_RESOLUTION, hex_cell
 from tripwise.functions.temporal import DateLike, daypart
