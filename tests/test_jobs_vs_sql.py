@@ -6,6 +6,8 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tripwise.plans import jobs, reference_sql as R
+from tripwise.sources import archive, partitioned
+from tripwise.streaming import feed
 
 CASES = {
     "extract_date_range": R.EXTRACT_DATE_RANGE_SQL,
@@ -39,6 +41,17 @@ CASES = {
 }
 
 
+# jobs that store their result and return the stored rows
+STORED = {
+    "refresh_day_partitioned": (partitioned.refresh_day_partitioned_job, R.STORED_WINDOW_SQL),
+    "read_partition_range": (partitioned.read_partition_range_job, R.STORED_WINDOW_SQL),
+    "rewrite_table_rows": (partitioned.rewrite_table_rows_job, R.REWRITTEN_ROWS_SQL),
+    "export_daily_csv": (archive.export_daily_csv_job, R.EXPORTED_DAYS_SQL),
+    "stream_dedup_messages": (feed.stream_dedup_messages_job, R.FEED_EARLIEST_COPIES_SQL),
+    "stream_late_arrivals": (feed.stream_late_arrivals_job, R.LATE_ARRIVALS_SQL),
+}
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
@@ -53,3 +66,9 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(STORED))
+def test_stored_job_matches_reference_sql(spark, sf001, con, name):
+    job, sql = STORED[name]
+    assert_same(job(spark, sf001), con, sql)

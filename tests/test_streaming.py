@@ -13,29 +13,14 @@ from tests.compare import assert_same, duck
 from tripwise.operators.cleaning import clean_trips
 from tripwise.operators.enrich import add_enrichment
 from tripwise.operators.report import hotspot_report
-from tripwise.schema import FEED_COLUMNS, REPORT_COLUMNS, TRIP_COLUMNS
+from tripwise.plans import reference_sql as R
+from tripwise.schema import REPORT_COLUMNS, TRIP_COLUMNS
 from tripwise.sources.tables import read_trip_feed
 from tripwise.streaming import feed
 
-FEED = ", ".join(FEED_COLUMNS)
-EARLIEST_SQL = f"""
-SELECT {FEED} FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS rn FROM trip_feed)
-WHERE rn = 1
-"""
-UPSERT_SQL = f"""
-SELECT trip_ref, revision, received_at, msg_id, {", ".join(TRIP_COLUMNS)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY trip_ref ORDER BY revision DESC, received_at DESC, msg_id DESC) AS rn
-  FROM trip_feed WHERE trip_ref IS NOT NULL)
-WHERE rn = 1 AND action <> 'void'
-"""
-LATE_SQL = f"""
-WITH f AS ({EARLIEST_SQL}), t AS (
-  SELECT msg_id, trip_ref, store_and_fwd_flag, COALESCE(dropoff_datetime, pickup_datetime) AS event_time, received_at
-  FROM f)
-SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS late_seconds
-FROM t WHERE event_time IS NOT NULL
-  AND floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) > 3600
-"""
+EARLIEST_SQL = R.FEED_EARLIEST_COPIES_SQL
+UPSERT_SQL = R.LATEST_TRIP_REVISIONS_SQL
+LATE_SQL = R.LATE_ARRIVALS_SQL
 
 
 def split_feed(spark, sf_dir, scratch, parts=3):

@@ -181,3 +181,35 @@ SELECT days.archive_date, strftime(days.archive_date, '%Y') AS year, strftime(da
        COALESCE(c.trips, 0) AS trips
 FROM days LEFT JOIN c ON c.archive_date = days.archive_date
 """
+
+# The sink jobs return what they stored: the window's raw rows, and the
+# rows kept by the six rules without dedup for the in-place rewrite.
+STORED_WINDOW_SQL = EXTRACT_DATE_RANGE_SQL
+REWRITTEN_ROWS_SQL = (
+    f"SELECT {_TRIP_COLS} FROM trips WHERE {_IN_WINDOW} AND ({_ANY_RULE}) IS NOT TRUE"
+)
+EXPORTED_DAYS_SQL = f"SELECT CAST(pickup_datetime AS DATE) AS archive_date, {_TRIP_COLS} FROM trips WHERE {_IN_WINDOW}"
+
+_FEED_COLS = "msg_id, received_at, trip_ref, revision, action, " + _TRIP_COLS
+
+FEED_EARLIEST_COPIES_SQL = f"""
+SELECT {_FEED_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS rn FROM trip_feed)
+WHERE rn = 1
+"""
+
+LATEST_TRIP_REVISIONS_SQL = f"""
+SELECT trip_ref, revision, received_at, msg_id, {_TRIP_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_ref ORDER BY revision DESC, received_at DESC, msg_id DESC) AS rn
+  FROM trip_feed WHERE trip_ref IS NOT NULL)
+WHERE rn = 1 AND action <> 'void'
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH f AS ({FEED_EARLIEST_COPIES_SQL}), t AS (
+  SELECT msg_id, trip_ref, store_and_fwd_flag, COALESCE(dropoff_datetime, pickup_datetime) AS event_time, received_at
+  FROM f)
+SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS late_seconds
+FROM t WHERE event_time IS NOT NULL
+  AND floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) > 3600
+"""
