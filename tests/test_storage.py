@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import time
 import tempfile
 
 import pytest
@@ -176,9 +178,16 @@ def test_window_run_is_idempotent_and_locked(spark, sf0001, scratch):
     assert same_rows(raw.select(*TRIP_COLUMNS), window.extract_date_range(trips))
     enriched = partitioned.read_table_rows(spark, os.path.join(root, "enriched")).select(*ENRICHED_COLUMNS)
     assert enriched.count() == cleaning.clean_trips(trips).count()
-    with stages.window_lock(spark, root, dt.date(2014, 3, 1), dt.date(2014, 3, 7)):
+    with stages.window_lock(spark, root, dt.date(2014, 3, 1), dt.date(2014, 3, 7), lease_seconds=4):
+        time.sleep(5)  # the holder keeps renewing its lease
         with pytest.raises(RuntimeError):
-            stages.trip_window_run(trips, root)
+            stages.trip_window_run(trips, root, lock_wait_seconds=3)
+    # a run that died leaves a lapsed lease behind: a restart takes it over
+    lock = os.path.join(root, "locks", "2014-03-01_2014-03-07.lock")
+    os.makedirs(os.path.dirname(lock), exist_ok=True)
+    with open(lock, "w") as f:
+        f.write(json.dumps({"owner": "a-run-that-died", "expires": time.time() - 1}))
+    assert same_rows(stages.trip_window_run(trips, root, lock_wait_seconds=3), first)
     with pytest.raises(ValueError):
         stages.trip_window_run(trips, root, "2014-03-01", "not-a-date")
 

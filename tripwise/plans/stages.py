@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import contextlib
 import json
+import threading
 import time
 import uuid
 
@@ -92,24 +93,56 @@ def report_stage(
 
 
 @contextlib.contextmanager
-def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int = 3600):
-    """Hold the run lock of one window; a second run of the same window fails
-    fast. The lock carries a lease, so a run that died without releasing it
-    blocks others only until the lease expires."""
+def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int = 60, wait_seconds: float = 180):
+    """Hold the run lock of one window for the duration of a run.
+
+    The lock is a lease that a background thread renews while the run is
+    alive. A second run of the same window waits up to ``wait_seconds`` for
+    the lease and then fails; a run that died stops renewing, so a restart
+    takes the lock over once its lease has lapsed.
+    """
     lock = f"{_paths(root)['locks']}/{start.isoformat()}_{end.isoformat()}.lock"
     fs, path = snapshots._hadoop(spark, lock)
     owner = uuid.uuid4().hex
-    body = json.dumps({"owner": owner, "expires": time.time() + lease_seconds})
-    if fs.exists(path):
-        held = json.loads(snapshots._read_text(spark, lock) or "{}")
-        if held.get("expires", 0) > time.time():
+
+    def holder() -> dict:
+        if not fs.exists(path):
+            return {}
+        try:
+            return json.loads(snapshots._read_text(spark, lock) or "{}")
+        except ValueError:
+            return {}
+
+    def claim() -> None:
+        snapshots._write_text(spark, lock, json.dumps({"owner": owner, "expires": time.time() + lease_seconds}))
+
+    deadline = time.time() + wait_seconds
+    while True:
+        held = holder()
+        if not held or held.get("expires", 0) <= time.time():
+            claim()
+            time.sleep(0.2)
+            if holder().get("owner") == owner:
+                break
+        if time.time() >= deadline:
             raise RuntimeError(f"another run of window {start}..{end} holds {lock}")
-    snapshots._write_text(spark, lock, body)
+        time.sleep(min(2.0, max(0.0, deadline - time.time())))
+
+    stop = threading.Event()
+
+    def renew() -> None:
+        while not stop.wait(lease_seconds / 4):
+            if holder().get("owner") == owner:
+                claim()
+
+    beat = threading.Thread(target=renew, name="window-lock-lease", daemon=True)
+    beat.start()
     try:
         yield
     finally:
-        current = json.loads(snapshots._read_text(spark, lock) or "{}") if fs.exists(path) else {}
-        if current.get("owner") == owner:
+        stop.set()
+        beat.join()
+        if holder().get("owner") == owner:
             fs.delete(path, False)
 
 
@@ -120,11 +153,13 @@ def trip_window_run(
     end: DateLike = DEFAULT_END,
     n: int = DEFAULT_TOP_N,
     resolution: int = DEFAULT_RESOLUTION,
+    lock_wait_seconds: float = 180,
 ) -> DataFrame:
-    """Load, transform and report one window in order; returns the report."""
+    """Load, transform and report one window in order; returns the report.
+    Only one run of a window proceeds at a time (see :func:`window_lock`)."""
     s, e = parse_window(start, end)
     spark = trips.sparkSession
-    with window_lock(spark, root, s, e):
+    with window_lock(spark, root, s, e, wait_seconds=lock_wait_seconds):
         load_stage(trips, root, s, e)
         transform_stage(spark, root, s, e, resolution)
         return report_stage(spark, root, s, e, n)
