@@ -38,6 +38,7 @@ CASES = {
     "truncate_to_day": R.TRUNCATE_TO_DAY_SQL,
     "pickup_hour": R.PICKUP_HOUR_SQL,
     "daily_archive_paths": R.DAILY_ARCHIVE_PATHS_SQL,
+    "rate_code_daily_mix": R.RATE_CODE_DAILY_MIX_SQL,
 }
 
 

@@ -247,3 +247,68 @@ def profile_trip_columns(trips: DataFrame) -> DataFrame:
         F.col("null_count").cast("long"),
         F.col("distinct_values").cast("long"),
     )
+
+
+def rate_code_daily_mix(cleaned: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each day's cleaned trips and fares by rate code, with the code's
+    meaning and its share of the day's trips (NULL code a group)."""
+    mix = cleaned.groupBy(_day(), "rate_code").agg(_n("trips"), F.sum("fare_amount").alias("fare_total"))
+    meanings = codes.filter(F.col("code_column") == "rate_code").select(
+        F.col("code").alias("rate_code"), "meaning"
+    ).dropDuplicates(["rate_code"])
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy(REPORT_DATE))
+    return mix.join(meanings, "rate_code", "left").select(
+        REPORT_DATE, "rate_code", "meaning", "trips", share.alias("share"), "fare_total"
+    )
+
+
+def route_travel_time_percentiles(
+    enriched: DataFrame, zone_resolution: int = 7, min_trips: int = 20, accuracy: int = 10_000
+) -> DataFrame:
+    """Median and 90th percentile trip duration (seconds) between zones --
+    the coarser ancestor cells (resolution 7 by default) of the two trip
+    cells -- over the window, for zone pairs with at least ``min_trips`` trips
+    whose times are both known. Quantile summaries keep per-group state
+    bounded, so a pair carrying a large share of all trips costs no more memory.
+    """
+    from tripwise.functions.h3 import cell_parent
+
+    secs = duration_seconds()
+    known = enriched.filter(
+        F.col(PICKUP_CELL).isNotNull() & F.col(DROPOFF_CELL).isNotNull() & secs.isNotNull()
+    )
+    q = F.percentile_approx(secs, [0.5, 0.9], accuracy)
+    return (
+        known.groupBy(
+            cell_parent(PICKUP_CELL, zone_resolution).alias("pickup_zone"),
+            cell_parent(DROPOFF_CELL, zone_resolution).alias("dropoff_zone"),
+        )
+        .agg(_n("trips"), q.alias("_q"))
+        .filter(F.col("trips") >= min_trips)
+        .select("pickup_zone", "dropoff_zone", "trips",
+                F.col("_q")[0].alias("seconds_p50"), F.col("_q")[1].alias("seconds_p90"))
+    )
+
+
+def feed_correction_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long after a trip's first message its corrections and voids
+    arrive: per day of the first message, the count of later revisions and
+    the median and 95th percentile lag in seconds.
+
+    Messages are reduced to their earliest copy, and each trip's first
+    arrival is found by a grouped min keyed by trip_ref, then joined back
+    (both sides hash-partitioned on trip_ref; no group is collected)."""
+    from tripwise.functions.temporal import micros_between
+
+    first_copy = F.min_by(F.struct(*[F.col(c) for c in messages.columns]), F.col("received_at"))
+    msgs = messages.groupBy("msg_id").agg(first_copy.alias("m")).select("m.*").filter(F.col("trip_ref").isNotNull())
+    first = msgs.groupBy("trip_ref").agg(F.min("received_at").alias("first_at"))
+    later = msgs.filter(F.col("action").isin("correct", "void")).join(first, "trip_ref")
+    lag = micros_between(F.col("first_at"), F.col("received_at")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    return (
+        later.groupBy(F.to_date("first_at").alias("first_day"))
+        .agg(F.count(F.lit(1)).alias("revisions"), F.count_if(F.col("action") == "void").alias("voids"), q.alias("_q"))
+        .select("first_day", "revisions", "voids", F.col("_q")[0].alias("lag_seconds_p50"),
+                F.col("_q")[1].alias("lag_seconds_p95"))
+    )

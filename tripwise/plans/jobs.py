@@ -353,3 +353,20 @@ def daily_archive_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
                     F.date_format("archive_date", "dd")).alias("archive_path"),
         F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
     )
+
+
+# --- further reports over the given tables --------------------------------------
+
+
+def rate_code_daily_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.rate_code_daily_mix(_cleaned(spark, sf_dir), read_trip_codes(spark, sf_dir))
+
+
+def route_travel_time_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.route_travel_time_percentiles(_enriched(spark, sf_dir))
+
+
+def feed_correction_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from tripwise.sources.tables import read_trip_feed
+
+    return analytics.feed_correction_lag(read_trip_feed(spark, sf_dir))

@@ -213,3 +213,12 @@ SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) A
 FROM t WHERE event_time IS NOT NULL
   AND floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) > 3600
 """
+
+RATE_CODE_DAILY_MIX_SQL = f"""
+WITH m AS (SELECT CAST(pickup_datetime AS DATE) AS report_date, rate_code, count(*) AS trips,
+                  sum(fare_amount) AS fare_total FROM {_CLEANED} GROUP BY 1, 2)
+SELECT m.report_date, m.rate_code, c.meaning, m.trips,
+       m.trips / sum(m.trips) OVER (PARTITION BY m.report_date) AS share, m.fare_total
+FROM m LEFT JOIN (SELECT code, meaning FROM trip_codes WHERE code_column = 'rate_code') c
+  ON c.code = m.rate_code
+"""
