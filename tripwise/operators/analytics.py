@@ -312,3 +312,17 @@ def feed_correction_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFram
         .select("first_day", "revisions", "voids", F.col("_q")[0].alias("lag_seconds_p50"),
                 F.col("_q")[1].alias("lag_seconds_p95"))
     )
+
+
+def tip_rate_by_daypart_and_cell(enriched: DataFrame, min_trips: int = 30) -> DataFrame:
+    """For card trips (payment type 1) with a positive fare: per pickup cell
+    and part of day, the trips, the share that recorded a tip and the mean tip
+    as a fraction of the fare, for groups with at least ``min_trips`` trips."""
+    fare = F.col("fare_amount").cast("double")
+    tip = F.col("tip_amount").cast("double")
+    card = enriched.filter((F.col("payment_type") == 1) & (fare > 0) & tip.isNotNull() & F.col(PICKUP_CELL).isNotNull())
+    return (
+        card.groupBy(PICKUP_CELL, DAYPART)
+        .agg(_n("trips"), F.avg((tip > 0).cast("double")).alias("tipped_share"), F.avg(tip / fare).alias("mean_tip_rate"))
+        .filter(F.col("trips") >= min_trips)
+    )

@@ -370,3 +370,7 @@ def feed_correction_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     from tripwise.sources.tables import read_trip_feed
 
     return analytics.feed_correction_lag(read_trip_feed(spark, sf_dir))
+
+
+def tip_rate_by_daypart_and_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.tip_rate_by_daypart_and_cell(_enriched(spark, sf_dir))
