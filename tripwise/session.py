@@ -22,13 +22,20 @@ OUTPUT_DIR_CONF = "spark.tripwise.outputDir"
 
 
 def build_session(master: str | None = None, app_name: str = "tripwise", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the engine's recommended settings."""
+    """Create (or reuse) a session. Explicit ``conf`` always applies; each
+    recommended setting applies only when the cluster's configuration does
+    not set it already."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    cluster = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in conf and not cluster.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def output_root(spark: SparkSession) -> str:
