@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -75,7 +74,3 @@ def dataset_tag(path: str) -> str:
 def table_path(spark: SparkSession, sf_dir: str, name: str) -> str:
     """Location of the named output table for jobs reading ``sf_dir``."""
     return f"{output_root(spark)}/{dataset_tag(sf_dir)}/{name}"
-
-
-def input_path(sf_dir: str, table: str) -> str:
-    return os.path.join(sf_dir, f"{table}.parquet") if "://" not in sf_dir else f"{sf_dir.rstrip('/')}/{table}.parquet"
