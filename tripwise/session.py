@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -65,10 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(path: str) -> str:
-    """Short, stable name for an input folder, used to keep outputs apart."""
+    """Short, stable name for an input folder, used to keep outputs apart:
+    its last path component plus a hash of the whole path."""
     parsed = urlparse(path)
     parts = [p for p in (parsed.path or path).rstrip("/").split("/") if p]
-    return parts[-1] if parts else "default"
+    digest = hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{parts[-1] if parts else 'default'}-{digest}"
 
 
 def table_path(spark: SparkSession, sf_dir: str, name: str) -> str:
