@@ -91,32 +91,67 @@ def pagerank(
     return _scalar_join(y, total).select("cell", (F.col("score") / F.col("_total")).alias("score"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest cell id (text order) of its
-    connected component in the undirected graph, by min-label propagation
-    with pointer jumping; also returns the component size."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    und = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    und = und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select("cell", F.col("cell").alias("label")).checkpoint()
-    for it in range(1, max_iter + 1):
-        # smallest label among each node and its neighbours
-        nbr = und.join(labels.withColumnRenamed("cell", "src"), "src").groupBy(F.col("dst").alias("cell")).agg(
-            F.min("label").alias("nl")
+def component_roots(links: DataFrame) -> DataFrame:
+    """Connected components of undirected links (a, b): each linked node with
+    the smallest node it can reach, as (node, root). Nodes without a link to
+    another node are left out.
+
+    Links are redrawn until every component is a star around its smallest
+    node. In turn, each node hands its larger neighbours, then its smaller
+    ones, to the smallest node it knows. Each half turn groups and joins
+    on the node at one end, with one row per node on the right, so a node with
+    very many links is split by adaptive execution. It always ends: links only
+    ever move to smaller nodes, and a turn that moves none ends it.
+    """
+    checkpoint_root(links.sparkSession)
+    stars = (
+        links.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        .distinct()
+        .checkpoint()
+    )
+    mark = None
+    while True:
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if now == mark:
+            return stars
+        mark = now
+        both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least"))
+        larger = (
+            stars.select(F.col("root").alias("node"), F.col("node").alias("other"))
+            .join(least, "node")
+            .select(F.col("other").alias("node"), F.least("node", "least").alias("root"))
+            .distinct()
         )
-        step = labels.join(nbr, "cell", "left").select("cell", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # pointer jumping: adopt the label of your label
-        jump = step.join(
-            step.select(F.col("cell").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("cell", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = jump.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "cell").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("cell", F.col("label").alias("component"), F.col("size").cast("long"))
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        stars = (
+            larger.join(least, "node")
+            .select(
+                F.explode(
+                    F.array(
+                        F.struct(F.col("node"), F.col("least").alias("root")),
+                        F.struct(F.col("root").alias("node"), F.col("least").alias("root")),
+                    )
+                ).alias("link")
+            )
+            .select("link.node", "link.root")
+            .filter(F.col("node") != F.col("root"))
+            .distinct()
+            .checkpoint()
+        )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest cell id (text order) of its
+    connected component in the undirected graph, and with the component's size."""
+    roots = component_roots(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.join(roots.withColumnRenamed("node", "cell"), "cell", "left").select(
+        "cell", F.coalesce("root", "cell").alias("component")
+    )
+    # One row per component on the right; a component of most cells is split.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return labels.join(sizes, "component").select("cell", "component", "size")
 
 
 def _graph(spark: SparkSession, sf_dir: str):
