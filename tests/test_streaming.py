@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tripwise.operators.enrich import add_enrichment
 from tripwise.operators.report import hotspot_report
 from tripwise.plans import reference_sql as R
 from tripwise.schema import REPORT_COLUMNS, TRIP_COLUMNS
+from tripwise.sources import snapshots
 from tripwise.sources.tables import read_trip_feed
 from tripwise.streaming import feed
 
@@ -52,7 +55,60 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf001, scratch):
     land(folder, 3)
     got = feed.stream_ingest_feed(spark, folder, loc, max_files=1)
     assert_same(got, duck(sf001), EARLIEST_SQL)
-    assert len(feed.committed_batches(spark, loc)) == 3
+    # every message was taken in once, and is stored once
+    assert spark.read.parquet(f"{loc}/log").count() == read_trip_feed(spark, sf001).count()
+    stored = snapshots.read_current(spark, f"{loc}/messages")
+    assert stored.count() == stored.select("msg_id").distinct().count() == got.count()
+
+
+JOBS = [
+    feed.stream_ingest_feed, feed.stream_dedup_messages, feed.upsert_latest_trip_revision,
+    feed.stream_hourly_cell_counts, feed.stream_running_top_cells, feed.stream_report_refresh,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_feed_table_may_be_a_folder_of_part_files(spark, sf0001, scratch, job):
+    root = tempfile.mkdtemp(prefix="parts-", dir=scratch)
+    read_trip_feed(spark, sf0001).repartition(3).write.parquet(f"{root}/trip_feed.parquet")
+    whole, parts = job(spark, sf0001, f"{root}/whole"), job(spark, root, f"{root}/parts")
+    assert whole.count() > 0
+    assert whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
+
+
+def test_earliest_copy_counts_wherever_it_comes(spark, sf0001, scratch):
+    """A later file brings a copy with another pickup time, and one that was received earlier."""
+    rows = read_trip_feed(spark, sf0001).filter("action = 'new' and pickup_datetime is not null").orderBy("msg_id").limit(40)
+    rows = rows.dropDuplicates(["msg_id"]).withColumn("received_at", F.lit("2014-03-05 12:00:00").cast("timestamp_ntz"))
+    moved = rows.withColumn("pickup_datetime", F.expr("pickup_datetime + interval 3 days"))
+    later = moved.filter("msg_id % 2 = 0").withColumn("received_at", F.expr("received_at + interval 1 hour"))
+    earlier = moved.filter("msg_id % 2 = 1").withColumn("received_at", F.expr("received_at - interval 1 hour"))
+    want = rows.filter("msg_id % 2 = 0").unionByName(earlier)
+    folder = tempfile.mkdtemp(prefix="copies-", dir=scratch)
+    same = lambda a, b: Counter(a.collect()) == Counter(b.select(*a.columns).collect())
+    for copies in (rows, later.unionByName(earlier)):
+        copies.coalesce(1).write.mode("append").parquet(f"{folder}/trip_feed.parquet")
+        ingested = feed.stream_ingest_feed(spark, folder, f"{folder}/i")
+        unique = feed.stream_dedup_messages(spark, folder, f"{folder}/d")
+        hourly = feed.stream_hourly_cell_counts(spark, folder, f"{folder}/h")
+        top = feed.stream_running_top_cells(spark, folder, f"{folder}/t")
+    assert same(ingested, want) and same(unique, want)
+    hours = want.groupBy(F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start")).count()
+    assert same(hourly.groupBy("hour_start").agg(F.sum("trips").alias("count")), hours)
+    assert top.agg(F.sum("trips")).first()[0] <= want.count()
+
+
+def test_a_small_batch_leaves_stored_files_alone(spark, sf0001, scratch):
+    folder = tempfile.mkdtemp(prefix="small-", dir=scratch)
+    table = f"{folder}/trip_feed.parquet"
+    read_trip_feed(spark, sf0001).write.parquet(table)
+    feed.upsert_latest_trip_revision(spark, folder, f"{folder}/t").count()
+    files = lambda: {f: os.stat(os.path.join(f"{folder}/t/log", f)).st_mtime_ns for f in os.listdir(f"{folder}/t/log") if f.endswith(".parquet")}
+    before = files()
+    read_trip_feed(spark, sf0001).limit(2).coalesce(1).write.mode("append").parquet(table)
+    feed.upsert_latest_trip_revision(spark, folder, f"{folder}/t").count()
+    after = files()
+    assert len(after) == len(before) + 1 and before.items() <= after.items()
 
 
 def test_dedup_and_upsert_match_batch_definitions(spark, sf001, scratch):

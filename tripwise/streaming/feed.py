@@ -1,24 +1,19 @@
 """Structured Streaming over the trip message feed.
 
-The feed is a folder of Parquet files holding messages in arrival order. A
-message can be delivered more than once (same ``msg_id``, later
-``received_at``); every job counts it once, as its earliest copy.
-
-Exactly-once is built from two pieces: the streaming checkpoint records which
-input each micro-batch covered, and every batch is written as its own
-committed folder named by batch id, so a batch replayed after a failure is
-recognised and skipped. Messages already ingested are excluded by an
-anti-join on ``msg_id``, so no message is ever written twice, however late it
-arrives: no watermark drops anything.
+The feed is a table of Parquet files holding messages in arrival order. A
+message can be delivered more than once (same ``msg_id``); every job counts
+it once, as its earliest copy, whichever file that comes in.
+
+Each job appends the columns it needs to a log with Spark's own file sink, which
+with the stream's checkpoint takes every message in exactly once, over any number of
+stops and restarts. Copies and revisions are settled when the log is read. So a
+batch costs no more than its own rows, and a late, earlier copy or an older
+revision can't be missed: no watermark drops anything.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,149 +23,66 @@ from tripwise.operators.cleaning import clean_trips
 from tripwise.operators.enrich import add_enrichment
 from tripwise.operators.report import DEFAULT_TOP_N, hotspot_report
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
-from tripwise.schema import FEED_COLUMNS, FEED_SCHEMA, PICKUP_CELL, PICKUP_DATE, REPORT_COLUMNS, TRIP_COLUMNS
+from tripwise.schema import FEED_COLUMNS, FEED_SCHEMA, PICKUP_CELL, REPORT_COLUMNS, TRIP_COLUMNS
 from tripwise.session import table_path
 from tripwise.sources import snapshots
+from tripwise.sources.partitioned import read_table_rows, write_day_partitioned
 from tripwise.sources.tables import read_trip_feed
 
+# One file or a folder of part files; both match.
 FEED_FILES = "trip_feed*.parquet"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILES, max_files: int | None = None) -> DataFrame:
-    """The feed folder as a stream of messages (new files become new batches)."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """The feed as a stream of messages (new files become new batches)."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder).select(*FEED_COLUMNS)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*FEED_COLUMNS)
 
 
 def earliest_copies(messages: DataFrame) -> DataFrame:
-    """One row per msg_id: the copy with the earliest received_at."""
-    best = F.min_by(F.struct(*[F.col(c) for c in FEED_COLUMNS]), F.col("received_at"))
-    return messages.groupBy("msg_id").agg(best.alias("m")).select("m.*")
-
-
-# --- committed batch folders ---------------------------------------------------
-
-
-BATCH = "batch"
-
-
-def _batch_prefix(batch_id: int) -> str:
-    return f"{BATCH}={batch_id:012d}-"
-
-
-def committed_batches(spark: SparkSession, location: str) -> dict[int, str]:
-    """Committed batch folders of an append table, one per batch id."""
-    out: dict[int, str] = {}
-    if not snapshots._exists(spark, location):
-        return out
-    fs, p = snapshots._hadoop(spark, location)
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(BATCH + "=") and fs.exists(st.getPath().suffix("/" + snapshots.MARKER)):
-            bid = int(name[len(BATCH) + 1:len(BATCH) + 13])
-            out.setdefault(bid, f"{location.rstrip('/')}/{name}")
-    return out
-
-
-def read_append_table(spark: SparkSession, location: str) -> DataFrame:
-    """All committed batches of an append table, in one scan.
-
-    Batch folders are a partition level (``batch=<id>-<tag>``), so the table
-    root reads as one dataset and pruning on the committed batch names skips
-    any folder a stopped run left without its marker."""
-    batches = committed_batches(spark, location)
-    if not batches:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    first = next(iter(batches.values()))
-    schema = T.StructType.fromJson(json.loads(snapshots._read_text(spark, f"{first}/{snapshots.SCHEMA_FILE}")))
-    names = [f.split("/")[-1].split("=", 1)[1] for f in batches.values()]
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
-    df = spark.read.schema(full).parquet(location)
-    return df.filter(F.col(BATCH).isin(names)).select(*[f.name for f in schema.fields])
-
-
-def _write_batch(df: DataFrame, location: str, batch_id: int, partition_by: list[str]) -> None:
-    spark = df.sparkSession
-    target = f"{location.rstrip('/')}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
-    try:
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
-        snapshots._write_text(spark, f"{target}/{snapshots.SCHEMA_FILE}", T.StructType(fields).json())
-        snapshots._write_text(spark, f"{target}/{snapshots.MARKER}", "")
-    except BaseException:
-        snapshots._remove_own(spark, target)
-        raise
-
-
-def _seen_ids(spark: SparkSession, location: str, fresh: DataFrame, partition_by: list[str]) -> DataFrame:
-    """msg_ids already ingested that could collide with this batch.
-
-    A redelivery repeats the message's content, so it has the same pickup
-    date: only the day partitions present in the batch (a handful, collected
-    as a bounded list of dates) are read, and partition pruning skips the
-    rest of the table."""
-    seen = read_append_table(spark, location)
-    if PICKUP_DATE in partition_by:
-        days = [r[0] for r in fresh.select(F.to_date("pickup_datetime")).distinct().collect()]
-        known = [d for d in days if d is not None]
-        cond = F.col(PICKUP_DATE).isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col(PICKUP_DATE).isNull()
-        seen = seen.filter(cond)
-    return seen.select("msg_id")
-
-
-def ingest_batch(location: str, partition_by: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function appending the batch's new messages exactly once."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = committed_batches(spark, location)
-        if batch_id in done:
-            return  # replay of a committed batch
-        fresh = earliest_copies(batch)
-        if done:
-            seen = _seen_ids(spark, location, fresh, partition_by)
-            fresh = fresh.join(seen, "msg_id", "left_anti")
-        if partition_by:
-            fresh = fresh.withColumn(PICKUP_DATE, F.to_date("pickup_datetime"))
-        _write_batch(fresh, location, batch_id, partition_by)
-
-    return process
-
-
-def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now, in micro-batches, then stop."""
+    """One row per msg_id: the copy with the earliest received_at. Copies that
+    arrived at the same time are told apart by their values, so reruns agree."""
+    others = [c for c in messages.columns if c not in ("msg_id", "received_at")]
+    copy = F.struct(F.col("received_at").isNull().alias("unknown"), "received_at", *others)
+    return messages.groupBy("msg_id").agg(F.min(copy).alias("m")).select("msg_id", "m.*").select(*messages.columns)
+
+
+def collect_feed(
+    spark: SparkSession, feed_folder: str, location: str, columns: list[str] = FEED_COLUMNS, max_files: int | None = None
+) -> DataFrame:
+    """Append what is new in the feed to the log at ``location``, in micro-batches, and return the whole log."""
+    root = location.rstrip("/")
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
+        read_feed_stream(spark, feed_folder, max_files=max_files)
+        .select(*columns)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/log")
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    schema = T.StructType([FEED_SCHEMA[c] for c in columns])
+    if not snapshots._exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/log")
 
 
 def stream_ingest_feed(spark: SparkSession, feed_folder: str, location: str, max_files: int | None = None) -> DataFrame:
-    """Ingest the feed into a table partitioned by pickup date, each message
-    once; safe to stop and restart (progress lives in ``location/_checkpoint``)."""
-    run_available(
-        read_feed_stream(spark, feed_folder, max_files=max_files),
-        ingest_batch(location, [PICKUP_DATE]),
-        f"{location.rstrip('/')}/_checkpoint",
-    )
-    return read_append_table(spark, location).select(*FEED_COLUMNS)
+    """Ingest the feed into a table partitioned by pickup date that holds each
+    message once; safe to stop and restart at any point. The table is made from
+    the log after each run, so an earlier copy replaces a stored one."""
+    messages = collect_feed(spark, feed_folder, location, max_files=max_files)
+    table = f"{location.rstrip('/')}/messages"
+    write_day_partitioned(earliest_copies(messages), table)
+    return read_table_rows(spark, table).select(*FEED_COLUMNS)
 
 
 def stream_dedup_messages(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
     """The feed without redelivered copies: one row per msg_id."""
-    run_available(read_feed_stream(spark, feed_folder), ingest_batch(location, []), f"{location.rstrip('/')}/_checkpoint")
-    return read_append_table(spark, location).select(*FEED_COLUMNS)
+    return earliest_copies(collect_feed(spark, feed_folder, location))
 
 
 # --- latest revision per trip ----------------------------------------------------
@@ -191,124 +103,34 @@ def current_trips(winners: DataFrame) -> DataFrame:
     return winners.filter(F.col("action") != "void").select("trip_ref", "revision", "received_at", "msg_id", *TRIP_COLUMNS)
 
 
-# Winners live in hash buckets of trip_ref; each bucket keeps its own
-# committed snapshots, so a batch rewrites only the buckets it touches.
-WINNER_BUCKETS = 64
-_COMMITS = "_commits"
-
-
-def _bucket_of(col: str = "trip_ref") -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(WINNER_BUCKETS)).cast("int")
-
-
-def _current_bucket_snaps(spark: SparkSession, location: str) -> dict[int, str]:
-    """Newest committed snapshot name of every bucket."""
-    out: dict[int, str] = {}
-    root = location.rstrip("/")
-    if not snapshots._exists(spark, root):
-        return out
-    fs, p = snapshots._hadoop(spark, root)
-    commits = f"{root}/{_COMMITS}"
-    done = set()
-    if snapshots._exists(spark, commits):
-        cfs, cp = snapshots._hadoop(spark, commits)
-        done = {st.getPath().getName() for st in cfs.listStatus(cp)}
-    for b in fs.listStatus(p):
-        name = b.getPath().getName()
-        if not (b.isDirectory() and name.startswith("bucket=")):
-            continue
-        snaps = sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(b.getPath())
-                       if st.isDirectory() and st.getPath().getName().startswith("snap="))
-        snaps = [x for x in snaps if x in done]
-        if snaps:
-            out[int(name.split("=", 1)[1])] = snaps[-1]
-    return out
-
-
-def read_winners(spark: SparkSession, location: str, buckets: list[int] | None = None) -> DataFrame:
-    """The latest-revision table (voids included): per bucket, its newest
-    committed snapshot; bucket and snapshot are partition columns, so only
-    the chosen folders are read."""
-    current = _current_bucket_snaps(spark, location)
-    if buckets is not None:
-        current = {b: v for b, v in current.items() if b in set(buckets)}
-    schema = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType()),
-                                                      T.StructField("snap", T.StringType())])
-    if not current:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    keys = [f"{b}/{v}" for b, v in current.items()]
-    df = spark.read.schema(schema).parquet(location)
-    return df.filter(F.concat_ws("/", F.col("bucket").cast("string"), F.col("snap")).isin(keys)).select(*FEED_COLUMNS)
-
-
-def upsert_batch(location: str, after: Callable[[SparkSession], None] | None = None):
-    """foreachBatch function merging a batch into the winners table.
-
-    Only the buckets of the batch's trip_refs (a bounded list) are read,
-    merged with the batch and written, as one new snapshot per touched bucket
-    in a single write; a commit marker then makes them current. Replaying a
-    batch gives the same winners, since the newest revision wins either way.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.filter(F.col("trip_ref").isNotNull()).select(*FEED_COLUMNS)
-        touched = [r[0] for r in incoming.select(_bucket_of().alias("b")).distinct().collect()]
-        if touched:
-            old = read_winners(spark, location, touched)
-            merged = latest_revisions(old.unionByName(incoming))
-            snap = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            out = merged.withColumn("bucket", _bucket_of()).withColumn("snap", F.lit(snap))
-            target = location.rstrip("/")
-            try:
-                out.write.mode("append").partitionBy("bucket", "snap").parquet(target)
-            except BaseException:
-                for b in touched:
-                    snapshots._remove_own(spark, f"{target}/bucket={b}/snap={snap}")
-                raise
-            snapshots._write_text(spark, f"{target}/{_COMMITS}/{snap}", "")
-        if after is not None:
-            after(spark)
-
-    return process
-
-
 def upsert_latest_trip_revision(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
-    run_available(read_feed_stream(spark, feed_folder), upsert_batch(location), f"{location.rstrip('/')}/_checkpoint")
-    return current_trips(read_winners(spark, location))
+    """The current trip table, merged on read: a batch only appends its own
+    messages, and each trip's newest revision wins when the table is read."""
+    return current_trips(latest_revisions(collect_feed(spark, feed_folder, location)))
 
 
 # --- aggregates over the stream ----------------------------------------------------
 
+_COUNTED = ["msg_id", "received_at", "action", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
 
-def _new_trip_cells(stream: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """First deliveries of 'new' messages with their pickup cell and hour."""
-    first = stream.dropDuplicates(["msg_id"]).filter(F.col("action") == "new")
-    return first.select(
+
+def _new_trip_cells(messages: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """'new' messages, each once, with their pickup cell and hour."""
+    return earliest_copies(messages.select(*_COUNTED)).filter(F.col("action") == "new").select(
         hex_cell("pickup_longitude", "pickup_latitude", resolution).alias(PICKUP_CELL),
         truncate_to_hour("pickup_datetime").alias("hour_start"),
     )
 
 
-def _publish_batch_result(location: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        out = batch if transform is None else transform(batch)
-        snapshots.publish(out.coalesce(1), location)
-
-    return process
-
-
 def stream_hourly_cell_counts(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
     """Trips per (pickup cell, pickup hour) from 'new' messages, each message
-    once; late messages update their hour (complete output, no watermark)."""
-    counts = (
-        _new_trip_cells(read_feed_stream(spark, feed_folder))
+    once; late messages update their hour."""
+    return (
+        _new_trip_cells(collect_feed(spark, feed_folder, location, _COUNTED))
         .filter(F.col("hour_start").isNotNull())
         .groupBy(PICKUP_CELL, "hour_start")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    run_available(counts, _publish_batch_result(location), f"{location.rstrip('/')}/_checkpoint", "complete")
-    return snapshots.read_current(spark, location)
 
 
 def rank_top_cells(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -321,26 +143,21 @@ def rank_top_cells(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def stream_running_top_cells(spark: SparkSession, feed_folder: str, location: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """A running top-N of pickup cells by counted 'new' messages."""
+    """The top-N pickup cells by 'new' messages among all that have arrived."""
     counts = (
-        _new_trip_cells(read_feed_stream(spark, feed_folder))
+        _new_trip_cells(collect_feed(spark, feed_folder, location, _COUNTED))
         .filter(F.col(PICKUP_CELL).isNotNull())
         .groupBy(PICKUP_CELL)
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    run_available(
-        counts,
-        _publish_batch_result(location, lambda b: rank_top_cells(b, n)),
-        f"{location.rstrip('/')}/_checkpoint",
-        "complete",
-    )
-    return snapshots.read_current(spark, location)
+    return rank_top_cells(counts, n)
 
 
 def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Messages whose earliest copy arrived more than ``threshold_seconds``
     after the trip ended (or started, when the end is unknown)."""
-    first = earliest_copies(messages)
+    times = ["msg_id", "received_at", "trip_ref", "store_and_fwd_flag", "pickup_datetime", "dropoff_datetime"]
+    first = earliest_copies(messages.select(*times))
     event_time = F.coalesce(F.col("dropoff_datetime"), F.col("pickup_datetime"))
     late = whole_seconds_floor(event_time, F.col("received_at"))
     return (
@@ -350,25 +167,15 @@ def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFra
     )
 
 
-def refresh_report(winners_location: str, report_location: str, start=DEFAULT_START, end=DEFAULT_END, n=DEFAULT_TOP_N):
-    def after(spark: SparkSession) -> None:
-        trips = current_trips(read_winners(spark, winners_location)).select(*TRIP_COLUMNS)
-        report = hotspot_report(add_enrichment(clean_trips(trips, start, end)), n).select(*REPORT_COLUMNS)
-        snapshots.publish(report.coalesce(1), report_location)
-
-    return after
-
-
-def stream_report_refresh(spark: SparkSession, feed_folder: str, root: str) -> DataFrame:
-    """Keep the hotspot report current: after each batch is merged into the
-    latest-revision table, the report is recomputed and replaced."""
-    winners = f"{root.rstrip('/')}/winners"
+def stream_report_refresh(
+    spark: SparkSession, feed_folder: str, root: str, start=DEFAULT_START, end=DEFAULT_END, n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """Take in what has arrived, then replace the stored hotspot report by
+    one on each trip's latest revision."""
+    trips = upsert_latest_trip_revision(spark, feed_folder, f"{root.rstrip('/')}/trips").select(*TRIP_COLUMNS)
     report = f"{root.rstrip('/')}/report"
-    run_available(
-        read_feed_stream(spark, feed_folder),
-        upsert_batch(winners, refresh_report(winners, report)),
-        f"{root.rstrip('/')}/_checkpoint",
-    )
+    # At most 3 * n rows, so one file holds them.
+    snapshots.publish(hotspot_report(add_enrichment(clean_trips(trips, start, end)), n).select(*REPORT_COLUMNS).coalesce(1), report)
     return snapshots.read_current(spark, report).select(*REPORT_COLUMNS)
 
 
