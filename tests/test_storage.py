@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import time
 import tempfile
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
-from tripwise.operators import cleaning, window
+from tripwise.operators import cleaning, enrich, window
 from tripwise.plans import stages
 from tripwise.schema import ENRICHED_COLUMNS, TRIP_COLUMNS
 from tripwise.sources import archive, partitioned, snapshots
@@ -168,6 +168,108 @@ def test_restore_replaces_window_days_only(spark, sf001, scratch):
     assert same_rows(again, got)
 
 
+def test_restore_is_repeatable_for_lines_of_no_or_another_day(spark, sf0001, scratch):
+    loc, q = (os.path.join(fresh(scratch, "odd-restore"), n) for n in "tq")
+    partitioned.refresh_day_partitioned(read_trips(spark, sf0001), loc, "2014-02-22", "2014-03-14")
+    days = os.path.join(snapshots.current_snapshot(spark, loc).replace("file:", ""), "pickup_date=2014-03-10")
+    untouched = os.listdir(days)
+    outside = partitioned.read_table_rows(spark, loc).filter(~window.in_window("2014-03-01", "2014-03-07")).count()
+    # Made-up lines: no pickup time, one outside the window, and one of the day itself.
+    rest = "," * 21
+    lines = spark.createDataFrame(
+        [("2014/03/02/a.csv", i, f"{v},{t}{rest}") for i, (v, t) in enumerate(
+            [("a", ""), ("b", "2014-03-12 01:00:00"), ("c", "2014-03-02 01:00:00")], 2)],
+        "path string, line_no long, line string",
+    )
+    for start, end in [("2014-03-01", "2014-03-07")] * 3 + [("2014-03-02", "2014-03-05"), ("2014-02-28", "2014-03-07")]:
+        got = archive.restore_from_archive(lines, loc, q, start, end)
+        assert got.filter("vendor_id in ('a', 'b', 'c')").count() == 3
+    assert got.count() == outside + 3 - read_trips(spark, sf0001).filter("to_date(pickup_datetime) = '2014-02-28'").count()
+    assert os.listdir(days) == untouched
+    newest = snapshots.current_snapshot(spark, loc).replace("file:", "")
+    assert [d for d in os.listdir(newest) if d.startswith("pickup_date=")] == ["pickup_date=2014-03-02"]
+
+
+def test_own_archive_restores_the_raw_table(spark, sf0001, scratch):
+    root = fresh(scratch, "own-archive")
+    raw = stages.load_stage(read_trips(spark, sf0001), root)
+    back = archive.restore_from_export(spark, os.path.join(root, "archive"), os.path.join(root, "restored"))
+    assert same_rows(back, raw)
+    lines = archive.read_archive_files(spark, os.path.join(root, "archive"))
+    assert same_rows(archive.read_daily_csv_archive(lines).select(*TRIP_COLUMNS), raw)
+
+
+def test_archive_files_in_plain_day_folders(spark, scratch):
+    root = fresh(scratch, "plain")
+    os.makedirs(os.path.join(root, "2014/03/02"))
+    with open(os.path.join(root, "2014/03/02/tlc.csv"), "w") as f:
+        f.write(archive.HEADER + "\n1" + "," * 22 + "\n2" + "," * 22 + "\n")
+    rows = archive.read_daily_csv_archive(archive.read_archive_files(spark, root)).select("path", "line_no", "vendor_id")
+    assert sorted(map(tuple, rows.collect())) == [("2014/03/02/tlc.csv", 2, "1"), ("2014/03/02/tlc.csv", 3, "2")]
+
+
+def test_text_round_trips_through_csv(spark, sf0001, scratch):
+    texts = ["", None, '"', '""', "a,b", "a\\", "line\nbreak", " pad ", "é\r\nx", "\\N"]
+    one = read_trips(spark, sf0001).filter("pickup_datetime between '2014-03-02' and '2014-03-03'").limit(1)
+    rows = one.drop("vendor_id").crossJoin(spark.createDataFrame([(t,) for t in texts], "vendor_id string")).select(*TRIP_COLUMNS)
+    root = os.path.join(fresh(scratch, "text"), "a")
+    archive.export_daily_csv(rows, root)
+    assert same_rows(archive.read_daily_csv(spark, root).select(*TRIP_COLUMNS), rows)
+    archive.export_csv(rows, root + "-whole")
+    assert same_rows(snapshots.read_current(spark, root + "-whole", fmt="csv", options=archive.CSV_READ_OPTIONS), rows)
+
+
+def test_files_follow_the_size_of_a_day(spark, sf001, scratch):
+    loc = os.path.join(fresh(scratch, "files"), "t")
+    partitioned.refresh_day_partitioned(read_trips(spark, sf001).repartition(40), loc, "2014-02-22", "2014-03-14")
+    files = partitioned.read_table_rows(spark, loc).inputFiles()
+    assert len(files) <= 2 * 21
+
+
+def test_bounded_reads_of_enriched_and_report_tables(spark, sf0001, scratch):
+    root = fresh(scratch, "bounded")
+    trips = read_trips(spark, sf0001)
+    report = stages.trip_window_run(trips, root)
+    day = ("2014-03-03", "2014-03-04")
+    enriched = partitioned.read_partition_range(spark, os.path.join(root, "enriched"), *day)
+    assert enriched.columns == ENRICHED_COLUMNS
+    assert same_rows(enriched, enrich.add_enrichment(cleaning.clean_trips(trips, *day)).select(*ENRICHED_COLUMNS))
+    some = partitioned.read_partition_range(spark, os.path.join(root, "report"), *day)
+    assert same_rows(some.select(*report.columns), report.filter(F.col("report_date").between(*day)))
+    with pytest.raises(ValueError):
+        partitioned.read_partition_range(spark, os.path.join(root, "report"), "2014-03-03", None)
+
+
+def test_one_of_two_runs_gets_the_lock(spark, scratch, monkeypatch):
+    root, day = fresh(scratch, "race"), dt.date(2014, 3, 1)
+    real, inside, most = snapshots.create_new, [], []
+
+    def delayed(*args):
+        time.sleep(0.5)  # both runs have seen a free lock by now
+        return real(*args)
+
+    monkeypatch.setattr(snapshots, "create_new", delayed)
+
+    def run():
+        try:
+            with stages.window_lock(spark, root, day, day, lease_seconds=60, wait_seconds=0.1):
+                inside.append(1)
+                most.append(len(inside))
+                time.sleep(1.5)
+                inside.pop()
+        except RuntimeError:
+            most.append(0)
+
+    for _ in range(2):  # the second time over, after a release
+        most.clear()
+        both = [threading.Thread(target=run) for _ in range(2)]
+        for t in both:
+            t.start()
+        for t in both:
+            t.join()
+        assert sorted(most) == [0, 1]
+
+
 def test_window_run_is_idempotent_and_locked(spark, sf0001, scratch):
     root = fresh(scratch, "run")
     trips = read_trips(spark, sf0001)
@@ -183,10 +285,12 @@ def test_window_run_is_idempotent_and_locked(spark, sf0001, scratch):
         with pytest.raises(RuntimeError):
             stages.trip_window_run(trips, root, lock_wait_seconds=3)
     # a run that died leaves a lapsed lease behind: a restart takes it over
-    lock = os.path.join(root, "locks", "2014-03-01_2014-03-07.lock")
-    os.makedirs(os.path.dirname(lock), exist_ok=True)
-    with open(lock, "w") as f:
-        f.write(json.dumps({"owner": "a-run-that-died", "expires": time.time() - 1}))
+    lock = os.path.join(root, "locks", "2014-03-01_2014-03-07.000000999")
+    with open(lock, "w"):
+        pass
+    with pytest.raises(RuntimeError):
+        stages.trip_window_run(trips, root, lock_wait_seconds=1)
+    os.utime(lock, (time.time() - 61,) * 2)
     assert same_rows(stages.trip_window_run(trips, root, lock_wait_seconds=3), first)
     with pytest.raises(ValueError):
         stages.trip_window_run(trips, root, "2014-03-01", "not-a-date")

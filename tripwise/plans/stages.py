@@ -16,10 +16,8 @@ Table layout under a run root::
 from __future__ import annotations
 
 import contextlib
-import json
 import threading
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,44 +94,41 @@ def report_stage(
 def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int = 60, wait_seconds: float = 180):
     """Hold the run lock of one window for the duration of a run.
 
-    The lock is a lease that a background thread renews while the run is
-    alive. A second run of the same window waits up to ``wait_seconds`` for
-    the lease and then fails; a run that died stops renewing, so a restart
-    takes the lock over once its lease has lapsed.
+    Claims are numbered files, and the newest one holds the lock while it is
+    renewed. Whoever creates the next number first has it, which the file system
+    grants to one run only, be it after a release or after a lease has lapsed
+    because its run died. A second run waits up to ``wait_seconds`` and then fails.
     """
-    lock = f"{_paths(root)['locks']}/{start.isoformat()}_{end.isoformat()}.lock"
-    fs, path = snapshots._hadoop(spark, lock)
-    owner = uuid.uuid4().hex
-
-    def holder() -> dict:
-        if not fs.exists(path):
-            return {}
-        try:
-            return json.loads(snapshots._read_text(spark, lock) or "{}")
-        except ValueError:
-            return {}
-
-    def claim() -> None:
-        snapshots._write_text(spark, lock, json.dumps({"owner": owner, "expires": time.time() + lease_seconds}))
+    folder = _paths(root)["locks"]
+    window = f"{start.isoformat()}_{end.isoformat()}"
+    fs, path = snapshots._hadoop(spark, folder)
+    fs.mkdirs(path)
+
+    def newest() -> tuple[int, float]:
+        """Number of the newest claim, and when its lease ends."""
+        claims = [s for s in fs.listStatus(path) if s.getPath().getName().startswith(f"{window}.")]
+        if not claims:
+            return 0, 0.0
+        last = max(claims, key=lambda s: s.getPath().getName())
+        released = last.getLen() > 0
+        number = int(last.getPath().getName().rsplit(".", 1)[1])
+        return number, 0.0 if released else last.getModificationTime() / 1000 + lease_seconds
 
     deadline = time.time() + wait_seconds
     while True:
-        held = holder()
-        if not held or held.get("expires", 0) <= time.time():
-            claim()
-            time.sleep(0.2)
-            if holder().get("owner") == owner:
-                break
+        number, until = newest()
+        claim = f"{folder}/{window}.{number + 1:09d}"
+        if until <= time.time() and snapshots.create_new(spark, claim):
+            break
         if time.time() >= deadline:
-            raise RuntimeError(f"another run of window {start}..{end} holds {lock}")
+            raise RuntimeError(f"another run of window {start}..{end} holds {folder}/{window}.{number:09d}")
         time.sleep(min(2.0, max(0.0, deadline - time.time())))
 
     stop = threading.Event()
 
     def renew() -> None:
         while not stop.wait(lease_seconds / 4):
-            if holder().get("owner") == owner:
-                claim()
+            snapshots._write_text(spark, claim, "")
 
     beat = threading.Thread(target=renew, name="window-lock-lease", daemon=True)
     beat.start()
@@ -142,8 +137,7 @@ def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int =
     finally:
         stop.set()
         beat.join()
-        if holder().get("owner") == owner:
-            fs.delete(path, False)
+        snapshots._write_text(spark, claim, "released")
 
 
 def trip_window_run(

@@ -47,7 +47,12 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tripwise"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and urlparse(warehouse).scheme in ("", "file"):
+        raise RuntimeError(
+            f"{warehouse} is local to each machine; set {OUTPUT_DIR_CONF} to a folder that the whole cluster shares"
+        )
+    return warehouse + "/tripwise"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

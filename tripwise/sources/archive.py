@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from tripwise.operators.window import DEFAULT_END, DEFAULT_START, extract_date_r
 from tripwise.schema import PICKUP_DATE, TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
 from tripwise.session import table_path
 from tripwise.sources import snapshots
-from tripwise.sources.partitioned import read_table_rows, write_day_partitioned
+from tripwise.sources.partitioned import publish_days, read_table_rows
 from tripwise.sources.tables import read_archive_lines, read_trips
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -41,6 +41,13 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Reading tells an empty text (quoted) from NULL (nothing), and text may hold line
+# breaks. Such files can't be split, so they are kept small.
+# Without a format, times are read with and without fractions of a second.
+CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "timestampNTZFormat"} | {
+    "nullValue": "\u0000", "emptyValue": "", "multiLine": "true",
+}
+CSV_ROWS_PER_FILE = 500_000
 _DAY_PATTERN = r"year=(\d{4})/month=(\d{2})/day=(\d{2})/"
 
 
@@ -57,21 +64,23 @@ def export_daily_csv(
     spark = trips.sparkSession
     rows = extract_date_range(trips, s, e)
     day = F.to_date("pickup_datetime")
+    # As text, whole seconds are written without a fraction.
+    times = {f.name for f in TRIP_SCHEMA if isinstance(f.dataType, T.TimestampNTZType)}
     parts = rows.select(
-        *TRIP_COLUMNS,
+        *(F.col(c).cast("string") if c in times else F.col(c) for c in TRIP_COLUMNS),
         F.date_format(day, "yyyy").alias("year"),
         F.date_format(day, "MM").alias("month"),
         F.date_format(day, "dd").alias("day"),
     )
-    # No shuffle: each task writes its rows into the day folders it touches.
-    # Read from a day-partitioned table, a task holds a single day already.
+    # Files follow a day's size, not the number of tasks that hold some of it.
+    parts = parts.hint("rebalance", F.col("year"), F.col("month"), F.col("day"))
     target = snapshots._new_snapshot_path(archive_root)
     try:
         (
             parts.write.mode("errorifexists")
             .partitionBy("year", "month", "day")
             .options(**CSV_OPTIONS)
-            .option("maxRecordsPerFile", "5000000")
+            .option("maxRecordsPerFile", str(CSV_ROWS_PER_FILE))
             .csv(target)
         )
         for d in window_days(s, e):
@@ -114,7 +123,7 @@ def read_daily_csv(spark: SparkSession, archive_root: str) -> DataFrame:
     schema = TRIP_SCHEMA
     if not folders:
         return spark.createDataFrame([], T.StructType([T.StructField("archive_date", T.DateType())] + schema.fields))
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(folders)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folders)
     path = F.col("_metadata.file_path")
     archive_date = F.make_date(
         F.regexp_extract(path, _DAY_PATTERN, 1).cast("int"),
@@ -239,6 +248,41 @@ def archive_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files as a table of raw lines: (path, line_no, line).
+
+    Files may lie in day folders of either kind, ``YYYY/MM/DD/`` or
+    ``year=YYYY/month=MM/day=DD/``; ``path`` has the first. For files whose text may
+    hold line breaks, :func:`restore_from_export` reads whole rows instead.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    day = r"(?:year=)?(\d{4})/(?:month=)?(\d{2})/(?:day=)?(\d{2})/([^/]*)$"
+    file = F.col("_metadata.file_path")
+    order = Window.partitionBy("path").orderBy("_at")
+    return (
+        lines.select(
+            F.concat_ws("/", *(F.regexp_extract(file, day, i) for i in range(1, 5))).alias("path"),
+            F.col("value").alias("line"),
+            F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_at"),
+        )
+        .select("path", F.row_number().over(order).cast("long").alias("line_no"), "line")
+    )
+
+
+def restore_days(rows: DataFrame, location: str, start: DateLike, end: DateLike) -> DataFrame:
+    """Replace the window's days of a day-partitioned raw table by archived rows.
+
+    Rows are filed under their ``archive_date``, also those whose pickup time is
+    missing or of another day, so a rerun replaces exactly what it added. Days
+    outside the window are neither read nor written.
+    """
+    s, e = parse_window(start, end)
+    spark = rows.sparkSession
+    chosen = rows.filter(F.col("archive_date").between(F.lit(s), F.lit(e)))
+    publish_days(chosen.select(*TRIP_COLUMNS, F.col("archive_date").alias(PICKUP_DATE)), location, replaces=(s, e))
+    return read_table_rows(spark, location).select(*TRIP_COLUMNS)
+
+
 def restore_from_archive(
     lines: DataFrame,
     location: str,
@@ -246,23 +290,19 @@ def restore_from_archive(
     start: DateLike = DEFAULT_START,
     end: DateLike = DEFAULT_END,
 ) -> DataFrame:
-    """Rebuild the window's days of a day-partitioned raw table from the
-    archive; days outside the window keep their rows. Damaged lines are
-    stored apart with their reason."""
+    """Rebuild the window's days of a day-partitioned raw table from archive
+    lines (see :func:`restore_days`). Damaged lines are stored apart with their reason."""
     s, e = parse_window(start, end)
-    spark = lines.sparkSession
-    c = classify_archive_lines(lines)
-    in_window = F.col("archive_date").between(F.lit(s), F.lit(e))
-    restored = c.filter((F.col("kind") == "data") & in_window).select(*TRIP_COLUMNS)
-    snapshots.publish(c.filter((F.col("kind") == "bad") & in_window).select("path", "line_no", "line", "reason"),
-                      quarantine_location)
-    if snapshots.table_exists(spark, location):
-        kept = snapshots.read_current(spark, location).filter(
-            ~F.coalesce(F.col(PICKUP_DATE).between(F.lit(s), F.lit(e)), F.lit(False))
-        ).select(*TRIP_COLUMNS)
-        restored = kept.unionByName(restored)
-    write_day_partitioned(restored, location)
-    return read_table_rows(spark, location).select(*TRIP_COLUMNS)
+    c = classify_archive_lines(lines).filter(F.col("archive_date").between(F.lit(s), F.lit(e)))
+    snapshots.publish(c.filter(F.col("kind") == "bad").select("path", "line_no", "line", "reason"), quarantine_location)
+    return restore_days(c.filter(F.col("kind") == "data"), location, s, e)
+
+
+def restore_from_export(
+    spark: SparkSession, archive_root: str, location: str, start: DateLike = DEFAULT_START, end: DateLike = DEFAULT_END
+) -> DataFrame:
+    """Rebuild the window's days from an archive that :func:`export_daily_csv` wrote."""
+    return restore_days(read_daily_csv(spark, archive_root), location, start, end)
 
 
 def read_daily_csv_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -290,7 +330,7 @@ def restore_from_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_csv(df: DataFrame, location: str) -> str:
     """Export a whole table as comma-separated files with a header line, as
     a new snapshot of ``location``, with the options that round-trip rows."""
-    return snapshots.publish(df, location, fmt="csv", options=CSV_OPTIONS)
+    return snapshots.publish(df, location, fmt="csv", options=CSV_OPTIONS | {"maxRecordsPerFile": str(CSV_ROWS_PER_FILE)})
 
 
 def export_csv_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -299,4 +339,4 @@ def export_csv_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     location = table_path(spark, sf_dir, "export_csv/clean_trips")
     export_csv(clean_trips(read_trips(spark, sf_dir), DEFAULT_START, DEFAULT_END), location)
-    return snapshots.read_current(spark, location, fmt="csv", options=CSV_OPTIONS)
+    return snapshots.read_current(spark, location, fmt="csv", options=CSV_READ_OPTIONS)

@@ -8,6 +8,8 @@ so readers see either all old rows or all new rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +28,22 @@ from tripwise.sources.tables import read_trips
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def with_pickup_date(df: DataFrame, files_per_day: int | None = None) -> DataFrame:
-    """Add the partition column.
+def write_day_partitioned(df: DataFrame, location: str) -> str:
+    """Publish ``df`` (without the partition column) as the table's new snapshot."""
+    return publish_days(df.withColumn(PICKUP_DATE, F.to_date("pickup_datetime")), location)
 
-    By default nothing is shuffled: each task writes its rows into the day
-    folders it touches (Spark groups a task's rows by partition before
-    writing), which is cheapest when the input is already roughly ordered by
-    time. ``files_per_day`` instead clusters each day into that many writers
-    by a hash of the row -- a shuffle, but deterministic, so a retried task
-    rebuilds exactly the same files.
-    """
-    out = df.withColumn(PICKUP_DATE, F.to_date("pickup_datetime"))
-    if files_per_day:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-        out = out.repartition(F.col(PICKUP_DATE), salt)
-    return out
 
+def publish_days(df: DataFrame, location: str, replaces: tuple[dt.date, dt.date] | None = None) -> str:
+    """Publish rows that carry the partition column.
 
-def write_day_partitioned(df: DataFrame, location: str, files_per_day: int | None = None) -> str:
-    """Publish ``df`` (without the partition column) as the table's new snapshot."""
+    Rows are rebalanced by day before the write: adaptive execution joins small days
+    in one task and splits large ones, so files follow the data's size and not the
+    number of tasks that hold some of a day. ``replaces`` limits the change to a
+    range of days (see :func:`snapshots.publish`).
+    """
     return snapshots.publish(
-        with_pickup_date(df, files_per_day), location, [PICKUP_DATE],
-        options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)},
+        df.hint("rebalance", F.col(PICKUP_DATE)), location, [PICKUP_DATE],
+        options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}, replaces=replaces,
     )
 
 
@@ -68,14 +64,16 @@ def refresh_day_partitioned(
 
 
 def read_partition_range(spark: SparkSession, location: str, date_from: DateLike | None, date_to: DateLike | None) -> DataFrame:
-    """Rows whose pickup date lies in [date_from, date_to]; both bounds are
-    required. The bound is on the partition column, so only partitions in the
-    range are listed and read (``PartitionFilters`` in the plan)."""
+    """Rows of a table partitioned by date -- raw or enriched trips, or the report --
+    whose date lies in [date_from, date_to]; both bounds are required. The bound
+    is on the partition column, so only partitions in the range are listed and
+    read (``PartitionFilters`` in the plan)."""
     if date_from is None or date_to is None:
         raise ValueError("a partitioned read needs both a lower and an upper pickup date")
     lo, hi = parse_date(date_from), parse_date(date_to)
     df = snapshots.read_current(spark, location)
-    return df.filter(F.col(PICKUP_DATE).between(F.lit(lo), F.lit(hi))).select(*TRIP_COLUMNS)
+    (day,) = snapshots.partition_columns(spark, location)
+    return df.filter(F.col(day).between(F.lit(lo), F.lit(hi))).drop(PICKUP_DATE)
 
 
 def rewrite_table_rows(

@@ -17,11 +17,14 @@ import datetime as dt
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMA_FILE = "_schema.json"
 PARTITIONS_FILE = "_partitions.json"
+REPLACES_FILE = "_replaces.json"
 MARKER = "_COMMITTED"
 
 
@@ -65,6 +68,21 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; of several callers at once, one succeeds."""
+    fs, p = _hadoop(spark, path)
+    if fs.getScheme() == "file":
+        # Hadoop's local file system looks first and writes later.
+        return bool(spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile())
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if not fs.exists(p):
+            raise
+        return False
+    return True
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in this run (a failed snapshot)."""
     fs, p = _hadoop(spark, path)
@@ -105,14 +123,23 @@ def publish(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    replaces: tuple[dt.date, dt.date] | None = None,
 ) -> str:
     """Write ``df`` as the table's new current snapshot; returns its folder.
 
+    With ``replaces``, a first and last value of the (date) partition column, only
+    that range changes: the snapshot names the one before it, whose other
+    partitions stay part of the table without being copied.
+
     The write must complete and the marker must be written before readers
     switch to it; on failure the partial folder is removed and the
     previous snapshot stays current.
     """
     spark = df.sparkSession
+    base = current_snapshot(spark, location) if replaces else None
+    while base and _within(_replaced(spark, base), replaces):
+        # All that this older one changed is replaced again.
+        base = _replaced(spark, base)["base"]
     target = _new_snapshot_path(location)
     partition_by = list(partition_by or [])
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
@@ -127,6 +154,9 @@ def publish(
         writer.save(target)
         _write_text(spark, f"{target}/{SCHEMA_FILE}", schema.json())
         _write_text(spark, f"{target}/{PARTITIONS_FILE}", json.dumps(partition_by))
+        if base:
+            first, last = (d.isoformat() for d in replaces)
+            _write_text(spark, f"{target}/{REPLACES_FILE}", json.dumps({"base": base, "first": first, "last": last}))
         # the marker that makes the snapshot visible comes last
         _write_text(spark, f"{target}/{MARKER}", "")
     except BaseException:
@@ -140,8 +170,32 @@ def read_snapshot(spark: SparkSession, snapshot: str, fmt: str = "parquet", opti
     reader = spark.read.format(fmt).schema(schema)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.load(snapshot)
-    return df.select(*[f.name for f in schema.fields])
+    df = reader.load(snapshot).select(*[f.name for f in schema.fields])
+    change = _replaced(spark, snapshot)
+    if change:
+        (day,) = json.loads(_read_text(spark, f"{snapshot}/{PARTITIONS_FILE}"))
+        in_range = F.col(day).between(*(F.lit(dt.date.fromisoformat(change[k])) for k in ("first", "last")))
+        others = read_snapshot(spark, change["base"], fmt, options).filter(~in_range | F.col(day).isNull())
+        df = others.unionByName(df)
+    return df
+
+
+def _replaced(spark: SparkSession, snapshot: str) -> dict | None:
+    """The range that a snapshot changed and the snapshot it builds on, if it holds a range only."""
+    note = f"{snapshot}/{REPLACES_FILE}"
+    return json.loads(_read_text(spark, note)) if _exists(spark, note) else None
+
+
+def _within(change: dict | None, days: tuple[dt.date, dt.date]) -> bool:
+    return change is not None and days[0].isoformat() <= change["first"] and change["last"] <= days[1].isoformat()
+
+
+def partition_columns(spark: SparkSession, location: str) -> list[str]:
+    """Partition columns of the table's current snapshot."""
+    snap = current_snapshot(spark, location)
+    if snap is None:
+        raise TableNotFound(location)
+    return json.loads(_read_text(spark, f"{snap}/{PARTITIONS_FILE}"))
 
 
 def read_current(spark: SparkSession, location: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
