@@ -227,26 +227,30 @@ def code_domain_violations(trips: DataFrame, codes: DataFrame) -> DataFrame:
 def profile_trip_columns(trips: DataFrame) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values for each trip column.
 
-    Doubles are compared by value (-0.0 equals 0.0) by normalising them
-    before the distinct count; Spark plans the 23 distinct counts as one
-    expanded aggregation.
+    Rows are unpivoted to (column, value) pairs and equal pairs counted first, so
+    a row adds narrow pairs and repeated values are summed before the shuffle.
+    Doubles are compared by value (-0.0 equals 0.0).
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
     dtypes = dict(trips.dtypes)
-    for c in TRIP_COLUMNS:
-        v = F.col(c) + F.lit(0.0) if dtypes[c] == "double" else F.col(c)
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(v).alias(f"d_{c}"))
-    wide = trips.agg(*aggs)
-    stack = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in TRIP_COLUMNS)
-    return wide.selectExpr(
-        f"stack({len(TRIP_COLUMNS)}, {stack}) as (column_name, null_count, distinct_values)", "_rows as row_count"
-    ).select(
-        "column_name",
-        F.col("row_count").cast("long"),
-        F.col("null_count").cast("long"),
-        F.col("distinct_values").cast("long"),
+    pairs = F.array(
+        *(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.col(c) + F.lit(0.0) if dtypes[c] == "double" else F.col(c)).cast("string").alias("value"),
+            )
+            for c in TRIP_COLUMNS
+        )
+    )
+    counted = trips.select(F.inline(pairs)).groupBy("column_name", "value").agg(_n("n"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"),
     )
+    # A row for every column, also of an empty table.
+    names = trips.sparkSession.range(1).select(F.explode(F.array(*(F.lit(c) for c in TRIP_COLUMNS))).alias("column_name"))
+    number = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "distinct_values")]
+    return names.join(found, "column_name", "left").select("column_name", *number)
 
 
 def rate_code_daily_mix(cleaned: DataFrame, codes: DataFrame) -> DataFrame:
@@ -263,11 +267,11 @@ def rate_code_daily_mix(cleaned: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def route_travel_time_percentiles(
-    enriched: DataFrame, zone_resolution: int = 7, min_trips: int = 20, accuracy: int = 10_000
+    enriched: DataFrame, zone_resolution: int = 7, accuracy: int = 10_000
 ) -> DataFrame:
     """Median and 90th percentile trip duration (seconds) between zones --
     the coarser ancestor cells (resolution 7 by default) of the two trip
-    cells -- over the window, for zone pairs with at least ``min_trips`` trips
+    cells -- over the window, for all zone pairs, with the number of trips
     whose times are both known. Quantile summaries keep per-group state
     bounded, so a pair carrying a large share of all trips costs no more memory.
     """
@@ -284,7 +288,6 @@ def route_travel_time_percentiles(
             cell_parent(DROPOFF_CELL, zone_resolution).alias("dropoff_zone"),
         )
         .agg(_n("trips"), q.alias("_q"))
-        .filter(F.col("trips") >= min_trips)
         .select("pickup_zone", "dropoff_zone", "trips",
                 F.col("_q")[0].alias("seconds_p50"), F.col("_q")[1].alias("seconds_p90"))
     )
@@ -300,7 +303,7 @@ def feed_correction_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFram
     (both sides hash-partitioned on trip_ref; no group is collected)."""
     from tripwise.functions.temporal import micros_between
 
-    first_copy = F.min_by(F.struct(*[F.col(c) for c in messages.columns]), F.col("received_at"))
+    first_copy = F.min_by(F.struct("trip_ref", "action", "received_at"), F.col("received_at"))
     msgs = messages.groupBy("msg_id").agg(first_copy.alias("m")).select("m.*").filter(F.col("trip_ref").isNotNull())
     first = msgs.groupBy("trip_ref").agg(F.min("received_at").alias("first_at"))
     later = msgs.filter(F.col("action").isin("correct", "void")).join(first, "trip_ref")
@@ -314,15 +317,14 @@ def feed_correction_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def tip_rate_by_daypart_and_cell(enriched: DataFrame, min_trips: int = 30) -> DataFrame:
+def tip_rate_by_daypart_and_cell(enriched: DataFrame) -> DataFrame:
     """For card trips (payment type 1) with a positive fare: per pickup cell
     and part of day, the trips, the share that recorded a tip and the mean tip
-    as a fraction of the fare, for groups with at least ``min_trips`` trips."""
+    as a fraction of the fare, with the number of such trips."""
     fare = F.col("fare_amount").cast("double")
     tip = F.col("tip_amount").cast("double")
     card = enriched.filter((F.col("payment_type") == 1) & (fare > 0) & tip.isNotNull() & F.col(PICKUP_CELL).isNotNull())
     return (
         card.groupBy(PICKUP_CELL, DAYPART)
         .agg(_n("trips"), F.avg((tip > 0).cast("double")).alias("tipped_share"), F.avg(tip / fare).alias("mean_tip_rate"))
-        .filter(F.col("trips") >= min_trips)
     )

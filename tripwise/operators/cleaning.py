@@ -119,12 +119,6 @@ def clean_trips(
     return kept.select(*TRIP_COLUMNS).distinct()
 
 
-def rule_flags(rules: Iterable[Rule] | None = None) -> list[Column]:
-    """One boolean column per rule, TRUE only when the test is TRUE."""
-    rules = list(default_rules() if rules is None else rules)
-    return [F.coalesce(r.test, F.lit(False)).alias(f"_fires_{r.name}") for r in rules]
-
-
 def quarantine_rejected_trips(
     trips: DataFrame, start: DateLike = DEFAULT_START, end: DateLike = DEFAULT_END
 ) -> DataFrame:

@@ -31,9 +31,9 @@ def trip_edges(enriched: DataFrame) -> DataFrame:
 
 
 def graph_nodes(enriched: DataFrame) -> DataFrame:
-    """Every cell that is a pickup or dropoff cell of some row."""
-    ends = enriched.select(F.explode(F.array(PICKUP_CELL, DROPOFF_CELL)).alias("cell"))
-    return ends.filter(F.col("cell").isNotNull()).distinct()
+    """Every cell of a trip whose two cells are both known."""
+    known = enriched.filter(F.col(PICKUP_CELL).isNotNull() & F.col(DROPOFF_CELL).isNotNull())
+    return known.select(F.explode(F.array(PICKUP_CELL, DROPOFF_CELL)).alias("cell")).distinct()
 
 
 def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, max_iter: int = 400
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, max_iter: int = 400
 ) -> DataFrame:
     """PageRank with uniform teleport; nodes without out-edges spread their
     score over all nodes.
@@ -55,7 +55,7 @@ def pagerank(
     convergence check on the largest relative change over the block. Scores
     contract by the damping factor per iteration, so once a block changes
     scores by less than ``rel_tol`` the remaining error is about a quarter of
-    that.
+    that. Scores that haven't settled after ``max_iter`` iterations are an error.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -70,13 +70,14 @@ def pagerank(
     while done < max_iter:
         prev = y
         for _ in range(CHECKPOINT_EVERY):
-            contrib = (
+            # Every node's base share is summed along with what it receives, so
+            # an iteration shuffles once; the links' own shuffle is reused.
+            y = (
                 links.join(y.select(F.col("cell").alias("src"), "score"), "src")
-                .groupBy(F.col("dst").alias("cell"))
-                .agg(F.sum(F.col("p") * F.col("score")).alias("c"))
-            )
-            y = nodes.join(contrib, "cell", "left").select(
-                "cell", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + base).alias("score")
+                .select(F.col("dst").alias("cell"), (F.lit(damping) * F.col("p") * F.col("score")).alias("score"))
+                .unionByName(nodes.select("cell", base.alias("score")))
+                .groupBy("cell")
+                .agg(F.sum("score").alias("score"))
             )
         y = y.checkpoint()
         done += CHECKPOINT_EVERY
@@ -87,6 +88,8 @@ def pagerank(
         )
         if change is not None and change < rel_tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iter} iterations")
     total = y.agg(F.sum("score").alias("_total"))
     return _scalar_join(y, total).select("cell", (F.col("score") / F.col("_total")).alias("score"))
 

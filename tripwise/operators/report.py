@@ -97,14 +97,3 @@ def hotspot_report(enriched: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
         .filter(F.col("_rank") <= n)
         .select(PICKUP_CELL, DROPOFF_CELL, F.col("hit_count").cast("long").alias("hit_count"), label.alias("label"), REPORT_DATE)
     )
-
-
-def hotspot_report_union(enriched: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Same rows as :func:`hotspot_report`, as three independent branches;
-    best when ``enriched`` is a stored table (each branch prunes to its columns)."""
-    return (
-        top_pickup_cells(enriched, n)
-        .unionByName(top_dropoff_cells(enriched, n))
-        .unionByName(top_routes(enriched, n))
-        .select(*REPORT_COLUMNS)
-    )

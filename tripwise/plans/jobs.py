@@ -337,7 +337,7 @@ def daily_archive_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts of its archive location and the number of raw trips it holds."""
     s, e = window.parse_window(START, END)
     days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY"))).alias("archive_date")
+        F.explode(F.when(F.lit(s) <= F.lit(e), F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY")))).alias("archive_date")
     )
     counts = (
         window.extract_date_range(read_trips(spark, sf_dir), s, e)
