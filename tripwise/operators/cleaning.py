@@ -184,3 +184,40 @@ def duplicate_groups(trips: DataFrame, start: DateLike = DEFAULT_START, end: Dat
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
+
+
+# Columns that tell one trip from another, and the parts of a charged total.
+TRIP_IDENTITY = [
+    "vendor_id", "pickup_datetime", "dropoff_datetime",
+    "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+]
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "imp_surcharge"]
+
+
+def conflicting_trip_records(cleaned: DataFrame) -> DataFrame:
+    """Trips that are stored in several versions, with the columns in which these differ.
+
+    A column differs if its smallest and largest value do, or if only some rows have one."""
+    others = [c for c in TRIP_COLUMNS if c not in TRIP_IDENTITY]
+    seen = [F.struct(F.min(c).alias("least"), F.max(c).alias("most"), F.count(c).alias("known")).alias(f"_{c}") for c in others]
+    versions = F.count(F.lit(1)).alias("versions")
+    differs = [
+        F.when((F.col(f"_{c}.least") != F.col(f"_{c}.most")) | F.col(f"_{c}.known").between(1, F.col("versions") - 1), F.lit(c))
+        for c in others
+    ]
+    return (
+        cleaned.groupBy(*TRIP_IDENTITY).agg(versions, *seen)
+        .filter(F.col("versions") > 1)
+        .select(*TRIP_IDENTITY, "versions", F.array_compact(F.array(*differs)).alias("differing_columns"))
+    )
+
+
+def fare_total_mismatches(cleaned: DataFrame) -> DataFrame:
+    """Trips whose charged total is not the sum of its parts, with that sum and the difference."""
+    money = "decimal(22,2)"
+    parts = sum((F.coalesce(F.col(c), F.lit(0)).cast("decimal(12,2)") for c in FARE_PARTS), F.lit(0).cast("decimal(12,2)"))
+    return (
+        cleaned.select(*TRIP_COLUMNS, parts.cast(money).alias("parts_total"))
+        .withColumn("difference", (F.col("total_amount") - F.col("parts_total")).cast(money))
+        .filter(F.col("difference") != 0)
+    )

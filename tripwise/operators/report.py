@@ -71,8 +71,12 @@ def hotspot_report(enriched: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     Spark pushes below the shuffle (WindowGroupLimit), so only N candidates per
     partition and ranking move.
     """
-    gid = "_ranking"
-    counted = (
+    return ranked_report(daily_counts(enriched), n)
+
+
+def daily_counts(enriched: DataFrame) -> DataFrame:
+    """Trips by day and pickup cell, dropoff cell or both; ``_ranking`` tells which."""
+    return (
         enriched.select(PICKUP_CELL, DROPOFF_CELL, _report_date())
         .groupingSets(
             [[PICKUP_CELL, REPORT_DATE], [DROPOFF_CELL, REPORT_DATE], [PICKUP_CELL, DROPOFF_CELL, REPORT_DATE]],
@@ -80,20 +84,25 @@ def hotspot_report(enriched: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
             DROPOFF_CELL,
             REPORT_DATE,
         )
-        .agg(F.count(F.lit(1)).alias("hit_count"), F.grouping_id().alias(gid))
+        .agg(F.count(F.lit(1)).alias("hit_count"), F.grouping_id().alias("_ranking"))
     )
-    order = Window.partitionBy(gid).orderBy(
+
+
+def ranked_report(counts: DataFrame, n: int = DEFAULT_TOP_N, within: list[str] | None = None) -> DataFrame:
+    """The N largest counts of each ranking, labelled; separately for each value of ``within``."""
+    within, gid = list(within or []), F.col("_ranking")
+    order = Window.partitionBy(*within, "_ranking").orderBy(
         F.desc("hit_count"), F.asc(REPORT_DATE), F.asc_nulls_first(PICKUP_CELL), F.asc_nulls_first(DROPOFF_CELL)
     )
     # grouping_id has one bit per grouping column, pickup the highest:
     # 2 = dropoff grouped out, 4 = pickup grouped out, 0 = all three present.
     label = (
-        F.when(F.col(gid) == 2, F.lit(PICKUP_LABEL.format(n=n)))
-        .when(F.col(gid) == 4, F.lit(DROPOFF_LABEL.format(n=n)))
+        F.when(gid == 2, F.lit(PICKUP_LABEL.format(n=n)))
+        .when(gid == 4, F.lit(DROPOFF_LABEL.format(n=n)))
         .otherwise(F.lit(ROUTES_LABEL.format(n=n)))
     )
     return (
-        counted.withColumn("_rank", F.row_number().over(order))
+        counts.withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") <= n)
-        .select(PICKUP_CELL, DROPOFF_CELL, F.col("hit_count").cast("long").alias("hit_count"), label.alias("label"), REPORT_DATE)
+        .select(*within, PICKUP_CELL, DROPOFF_CELL, F.col("hit_count").cast("long").alias("hit_count"), label.alias("label"), REPORT_DATE)
     )

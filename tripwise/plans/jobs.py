@@ -332,6 +332,16 @@ def geo_point(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def conflicting_trip_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips of the window that are stored in several versions."""
+    return cleaning.conflicting_trip_records(_cleaned(spark, sf_dir))
+
+
+def fare_total_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned trips of the window whose total differs from the sum of its parts."""
+    return cleaning.fare_total_mismatches(_cleaned(spark, sf_dir))
+
+
 def daily_archive_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day of the window, empty days included, with the zero-padded path
     parts of its archive location and the number of raw trips it holds."""

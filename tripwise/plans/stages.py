@@ -16,6 +16,7 @@ Table layout under a run root::
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import threading
 import time
 
@@ -25,16 +26,19 @@ from pyspark.sql import functions as F
 from tripwise.functions.h3 import DEFAULT_RESOLUTION
 from tripwise.functions.temporal import DateLike, parse_window
 from tripwise.operators.cleaning import clean_trips
-from tripwise.operators.enrich import add_enrichment
-from tripwise.operators.report import DEFAULT_TOP_N, hotspot_report
+from tripwise.operators.enrich import add_enrichment, enriched_trips
+from tripwise.operators.report import DEFAULT_TOP_N, daily_counts, hotspot_report, ranked_report
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
 from tripwise.schema import ENRICHED_COLUMNS, PICKUP_DATE, REPORT_COLUMNS, REPORT_DATE, TRIP_COLUMNS
 from tripwise.session import table_path
 from tripwise.sources import snapshots
-from tripwise.sources.archive import export_daily_csv
-from tripwise.sources.partitioned import read_table_rows, refresh_day_partitioned, write_day_partitioned
+from tripwise.sources.archive import export_daily_csv, restore_from_export
+from tripwise.sources.partitioned import read_partition_range, read_table_rows, refresh_day_partitioned, write_day_partitioned
 from tripwise.sources.tables import read_trips
 
+# All days that the trip table covers.
+WHOLE_PERIOD = ("2014-02-22", "2014-03-14")
+
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
@@ -181,3 +185,45 @@ def report_stage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trip_window_run_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trip_window_run(read_trips(spark, sf_dir), table_path(spark, sf_dir, "trip_window_run"))
+
+
+def read_enriched_range_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stores the enriched table of the whole trip period, then reads the default window from it."""
+    root = table_path(spark, sf_dir, "read_enriched_range")
+    load_stage(read_trips(spark, sf_dir), root, *WHOLE_PERIOD)
+    transform_stage(spark, root, *WHOLE_PERIOD)
+    return read_partition_range(spark, _paths(root)["enriched"], DEFAULT_START, DEFAULT_END)
+
+
+def read_report_range_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stores the default window's report, then reads its first three days."""
+    root = table_path(spark, sf_dir, "read_report_range")
+    trip_window_run(read_trips(spark, sf_dir), root)
+    return read_partition_range(spark, _paths(root)["report"], DEFAULT_START, "2014-03-03").select(*REPORT_COLUMNS)
+
+
+def rebuild_from_daily_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archives the whole trip period as daily CSV files, then rebuilds the default window's raw table from them."""
+    root = table_path(spark, sf_dir, "rebuild_from_daily_files")
+    load_stage(read_trips(spark, sf_dir), root, *WHOLE_PERIOD)
+    return restore_from_export(spark, _paths(root)["archive"], f"{root}/rebuilt")
+
+
+def backfill_weekly_reports(
+    trips: DataFrame, location: str, first_end: DateLike, last_end: DateLike, n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """Store the report of every seven-day window that ends from ``first_end`` to
+    ``last_end``; reports of other windows stay. Returns the stored table.
+
+    Trips are cleaned, placed and counted once by day, and the daily counts join every window they are in."""
+    s, e = parse_window(first_end, last_end)
+    enriched = enriched_trips(trips, s - dt.timedelta(days=6), e)
+    ends = F.sequence(F.greatest(F.col(REPORT_DATE), F.lit(s)), F.least(F.date_add(REPORT_DATE, 6), F.lit(e)))
+    reports = ranked_report(daily_counts(enriched).withColumn("window_end", F.explode(ends)), n, ["window_end"])
+    snapshots.publish(reports, location, ["window_end"], replaces=(s, e))
+    return snapshots.read_current(trips.sparkSession, location).select("window_end", *REPORT_COLUMNS)
+
+
+def backfill_weekly_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    location = table_path(spark, sf_dir, "backfill_weekly_reports/reports")
+    return backfill_weekly_reports(read_trips(spark, sf_dir), location, "2014-02-28", "2014-03-14")

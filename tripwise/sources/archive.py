@@ -48,7 +48,7 @@ CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "timestampNTZFo
     "nullValue": "\u0000", "emptyValue": "", "multiLine": "true",
 }
 CSV_ROWS_PER_FILE = 500_000
-_DAY_PATTERN = r"year=(\d{4})/month=(\d{2})/day=(\d{2})/"
+_DAY_PATTERN = r"/(?:year=)?(\d{4})/(?:month=)?(\d{2})/(?:day=)?(\d{2})/"
 
 
 def _day_parts(d) -> str:
@@ -97,12 +97,15 @@ def export_daily_csv(
 
 def archive_day_folders(spark: SparkSession, archive_root: str) -> dict[str, str]:
     """Map each archived day (``YYYY-MM-DD``) to its folder in the newest
-    committed snapshot that holds it."""
+    committed snapshot that holds it. Day folders right below the root count as the
+    oldest; either may be named ``YYYY/MM/DD`` or ``year=YYYY/month=MM/day=DD``."""
     out: dict[str, str] = {}
-    for snap in snapshots.snapshots(spark, archive_root):
+    if not snapshots._exists(spark, archive_root):
+        return out
+    for snap in [archive_root, *snapshots.snapshots(spark, archive_root)]:
         fs, p = snapshots._hadoop(spark, snap)
         for y in fs.listStatus(p):
-            if not (y.isDirectory() and y.getPath().getName().startswith("year=")):
+            if not (y.isDirectory() and re.fullmatch(r"(year=)?\d{4}", y.getPath().getName())):
                 continue
             for m in fs.listStatus(y.getPath()):
                 if not m.isDirectory():
@@ -256,7 +259,7 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     hold line breaks, :func:`restore_from_export` reads whole rows instead.
     """
     lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
-    day = r"(?:year=)?(\d{4})/(?:month=)?(\d{2})/(?:day=)?(\d{2})/([^/]*)$"
+    day = _DAY_PATTERN + "([^/]*)$"
     file = F.col("_metadata.file_path")
     order = Window.partitionBy("path").orderBy("_at")
     return (

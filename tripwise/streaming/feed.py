@@ -109,6 +109,31 @@ def upsert_latest_trip_revision(spark: SparkSession, feed_folder: str, location:
     return current_trips(latest_revisions(collect_feed(spark, feed_folder, location)))
 
 
+def revision_history(messages: DataFrame) -> DataFrame:
+    """Which version of each trip was current from when to when.
+
+    A message becomes current when it arrives, if none received by then has a
+    higher (revision, received_at, msg_id), and stays so until the next one does.
+    Voids end a period and start none.
+    """
+    columns = ["trip_ref", "received_at", "revision", "msg_id", "action", *TRIP_COLUMNS]
+    known = earliest_copies(messages).filter(F.col("trip_ref").isNotNull()).select(*columns)
+    arrival = Window.partitionBy("trip_ref").orderBy("received_at")
+    key = F.struct(*_WINNER_ORDER)
+    current = known.withColumn("_best", F.max(key).over(arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (
+        current.filter(key == F.col("_best"))
+        .withColumn("valid_to", F.lead("received_at").over(arrival))
+        .filter(F.col("action") != "void")
+        .select("trip_ref", F.col("received_at").alias("valid_from"), "valid_to", "revision", "msg_id", "action", *TRIP_COLUMNS)
+    )
+
+
+def trip_revision_history(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
+    """The history of every trip in the feed so far, settled when it is read."""
+    return revision_history(collect_feed(spark, feed_folder, location))
+
+
 # --- aggregates over the stream ----------------------------------------------------
 
 _COUNTED = ["msg_id", "received_at", "action", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
@@ -208,3 +233,7 @@ def stream_running_top_cells_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_report_refresh(spark, sf_dir, table_path(spark, sf_dir, "stream_report_refresh"))
+
+
+def trip_revision_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trip_revision_history(spark, sf_dir, table_path(spark, sf_dir, "trip_revision_history"))
