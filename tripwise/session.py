@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -56,12 +58,15 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it. Only a
+    session that runs on this machine alone gets a temporary one if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="tripwise-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running iterative jobs"
