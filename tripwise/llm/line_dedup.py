@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.staging import staged
 from tripwise.llm.text import ASCII_SPACE, bound, lower_ascii, or_empty, sha256_hex
 from tripwise.sources.tables import read_table
 
@@ -37,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
         .filter(F.length("line") >= min_chars)
         .select("doc_id", "_version", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
     )
-    repeated = (
+    # Stored, so that the join below may split a line that very many documents hold.
+    repeated = staged(
         lines.select("h1", "h2", "doc_id").distinct()
         .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n") >= min_docs)
