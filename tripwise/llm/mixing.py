@@ -29,11 +29,13 @@ MAX_PASSES = 2
 #: Words that one slot of the schedule takes.
 BLOCK_WORDS = 512
 #: Documents or slots that one task puts in order.
-RUN_ROWS = 50_000
+RUN_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """Words to take from each source: (source, source_no, source_size, target).
+    """Words to take from each source: (source, source_no, source_size, runs, target).
+
+    ``runs`` says in how many parts its documents are put in order.
 
     The mix is shared by weight, but no source gives more than ``MAX_PASSES``
     times its words. What it can't give goes to the others by weight: sorted by
@@ -41,7 +43,9 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     same amount for each unit of weight. One row per source is sorted, never
     documents.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("runs")
+    )
     number = F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.array(*(F.lit(float(w)) for w in SOURCE_WEIGHTS))
     sources = sources.withColumn("source_no", number).withColumns(
@@ -63,6 +67,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             "source",
             "source_no",
             "source_size",
+            "runs",
             F.when(F.col("is_full"), F.col("most")).otherwise(F.col("level") * F.col("weight")).alias("target"),
         )
     )
@@ -140,8 +145,7 @@ def mix_sources(sizes: DataFrame, seed: int = 0) -> DataFrame:
     # Position of a document in its source's shuffled stream.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11)
     numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    runs = numbered.groupBy("source_no").agg(F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("runs"))
-    streamed = numbered.join(runs, "source_no").withColumn("draw", draw).withColumn(
+    streamed = numbered.withColumn("draw", draw).withColumn(
         "run", F.floor(F.col("draw") / F.lit(float(2**53)) * F.col("runs"))
     )
     placed = staged(
