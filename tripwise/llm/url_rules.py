@@ -28,7 +28,7 @@ CRAWL_RULES = [
     ("com", "/de/", "block"),
 ]
 #: URLs of one domain that one task sweeps.
-SWEEP_ROWS = 1_000_000
+SWEEP_ROWS = 20_000
 
 
 def url_host(url: Column) -> Column:
@@ -127,6 +127,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     )
     hits = (
         points.unionByName(marks)
+        # Else the joins' partitions by domain alone would serve, with a large domain in one task.
+        .repartition("domain", "share")
         .withColumn("hit", passed["open"])
         .filter(F.col("is_url") & F.col("hit").isNotNull())
         .groupBy("url")
