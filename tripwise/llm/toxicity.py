@@ -25,7 +25,7 @@ THRESHOLD = 0.7
 #: Labelled rows used for training, half of them toxic if there are so many, and
 #: the longest text among them in characters.
 TRAIN_ROWS = 3_000
-TRAIN_CHARS = 20_000
+TRAIN_CHARS = 8_000
 #: Words in a window, and words from one window's start to the next.
 WINDOW, STRIDE = 64, 48
 #: Width of a word vector, of a character vector and of the state in each direction.
@@ -70,6 +70,12 @@ def char_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows)[order].astype(np.int64), np.bincount(np.concatenate(owners), minlength=len(words))
 
 
+def sum_by(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sum the values that share a row number, for each of ``count`` rows."""
+    values = values.reshape(-1, values.shape[-1])
+    return np.stack([np.bincount(rows.ravel(), column, count) for column in values.T], axis=1).astype(values.dtype)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -158,15 +164,15 @@ class ToxicityModel:
                 d_gates += h.T @ d_rz
                 d_x[t] = np.hstack([d_rz, d_n])
                 d_h = d_h * (1 - z) + d_rh * r + d_rz @ gates.T
-            by_word = np.zeros((len(vectors), 3 * STATE), np.float32)
-            np.add.at(by_word, ids, d_x)
+            by_word = sum_by(ids, d_x, len(vectors))
             grad |= {f"{way}_gates": d_gates, f"{way}_new": d_new, f"{way}_bias": by_word.sum(axis=0), f"{way}_in": vectors.T @ by_word}
             d_vectors += by_word @ w[f"{way}_in"].T
         word_ids, rows, counts = back
-        grad |= {"words": np.zeros_like(w["words"]), "grams": np.zeros_like(w["grams"])}
-        np.add.at(grad["words"], word_ids, d_vectors[:, :WORD_DIM])
-        np.add.at(grad["grams"], rows, np.repeat(d_vectors[:, WORD_DIM:] / counts[:, None], counts, axis=0))
-        return grad
+        by_gram = np.repeat(d_vectors[:, WORD_DIM:] / counts[:, None], counts, axis=0)
+        return grad | {
+            "words": sum_by(word_ids, d_vectors[:, :WORD_DIM], len(w["words"])),
+            "grams": sum_by(rows, by_gram, GRAM_ROWS),
+        }
 
 
 def _windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
