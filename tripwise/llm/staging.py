@@ -46,3 +46,29 @@ def with_running_total(df: DataFrame, group: str, block: str, order: list[str |
     )
     within = F.coalesce(F.sum(value).over(W.partitionBy(group, block).orderBy(*order).rowsBetween(*before)), F.lit(0))
     return df.withColumn(name, within).join(starts, [group, block]).withColumn(name, F.col(name) + F.col("_start")).drop("_start")
+
+
+def with_places(df: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """Add ``place``, each row's place in its group from 0, and ``group_rows``, the group's size.
+
+    Groups and order are columns; NULLs are a group of their own and come first, and
+    rows that tie get places in any order. All rows are sorted at once over
+    many tasks, so a group may hold any share of them: what a task has of a group is
+    numbered there, after as many rows as the tasks before it have.
+    """
+    # Stored first: sampling the ranges would repeat the work before, and ties need fixed rows.
+    rows = staged(df.withColumn("_tie", F.monotonically_increasing_id()))
+    keys = [*groups, *order, "_tie"]
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = staged(ranged.withColumn("_row", F.monotonically_increasing_id()).drop("_tie"))
+    # The upper bits of such a number are the task's own.
+    part = F.shiftright("_row", 33)
+    named = [F.col(g).alias(f"_group{i}") for i, g in enumerate(groups)]
+    found = placed.groupBy(*named, part.alias("_part")).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    same = W.partitionBy(*(f"_group{i}" for i in range(len(groups))))
+    earlier = F.sum("_rows").over(same.orderBy("_part").rowsBetween(W.unboundedPreceding, -1))
+    starts = found.withColumn("_shift", F.coalesce(earlier, F.lit(0)) - F.col("_first")).withColumn("group_rows", F.sum("_rows").over(same))
+    match = part == F.col("_part")
+    for i, g in enumerate(groups):
+        match = match & F.col(g).eqNullSafe(F.col(f"_group{i}"))
+    return placed.join(starts, match).select(*df.columns, (F.col("_row") + F.col("_shift")).alias("place"), "group_rows")
