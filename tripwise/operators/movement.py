@@ -182,6 +182,77 @@ def route_hour_travel_times(rides: DataFrame, zone_resolution: int = 7) -> DataF
     )
 
 
+def fastest_zone_connections(rides: DataFrame, zone_resolution: int = 7) -> DataFrame:
+    """The fastest way between any two zones by observed times, by way of others if need be:
+    (from_zone, to_zone, seconds, legs, direct_seconds).
+
+    A leg takes its rides' median time (the smallest that at least half of them don't exceed). Each
+    round lengthens by one leg the ways that the last round made faster, until none is left. Of equally fast ways,
+    the one with the fewest legs counts. Rides are read once; the rounds see one row per pair of zones.
+    """
+    checkpoint_root(rides.sparkSession)
+    zone = lambda end: cell_parent(hex_cell(f"{end}_longitude", f"{end}_latitude"), zone_resolution)
+    timed = (
+        rides.distinct()
+        .filter(point_is_valid("pickup_longitude", "pickup_latitude") & point_is_valid("dropoff_longitude", "dropoff_latitude"))
+        .select(zone("pickup").alias("from_zone"), zone("dropoff").alias("to_zone"), whole_seconds_floor("pickup_datetime", "dropoff_datetime").alias("seconds"))
+        .filter((F.col("seconds") >= 1) & (F.col("from_zone") != F.col("to_zone")))
+    )
+    legs = timed.groupBy("from_zone", "to_zone").agg(_exact_percentile(0.5, "seconds").alias("seconds")).checkpoint()
+    way = F.struct("seconds", F.lit(1).alias("legs"))
+    best = legs.select("from_zone", "to_zone", way.alias("way"), F.lit(True).alias("is_new")).checkpoint()
+    onward = legs.select(F.col("from_zone").alias("to_zone"), F.col("to_zone").alias("next_zone"), F.col("seconds").alias("more"))
+    while not best.filter("is_new").isEmpty():
+        longer = (
+            best.filter("is_new").join(onward, "to_zone").filter(F.col("from_zone") != F.col("next_zone"))
+            .select("from_zone", F.col("next_zone").alias("to_zone"),
+                    F.struct((F.col("way.seconds") + F.col("more")).alias("seconds"), (F.col("way.legs") + 1).alias("legs")).alias("way"), F.lit(None).alias("old"))
+        )
+        known = best.select("from_zone", "to_zone", "way", F.col("way").alias("old"))
+        best = (
+            known.unionByName(longer).groupBy("from_zone", "to_zone").agg(F.min("way").alias("way"), F.max("old").alias("old"))
+            .select("from_zone", "to_zone", "way", (F.col("old").isNull() | (F.col("way") != F.col("old"))).alias("is_new"))
+            .checkpoint()
+        )
+    direct = legs.withColumnRenamed("seconds", "direct_seconds")
+    return best.join(direct, ["from_zone", "to_zone"], "left").select("from_zone", "to_zone", "way.seconds", "way.legs", "direct_seconds")
+
+
+def cell_demand_change(enriched: DataFrame) -> DataFrame:
+    """The day from which each cell's share of all pickups changed most: (cell, change_date, share_before, share_after, score).
+
+    The score compares how likely the counts are with a share of its own before and after the day, and with
+    one share throughout, so a day that is busy everywhere is no change. Any day
+    counts that has pickups before it and from it on; of equally good ones, the earliest.
+    """
+    days = enriched.filter(F.col(PICKUP_CELL).isNotNull()).groupBy(F.col(PICKUP_CELL).alias("cell"), F.to_date("pickup_datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    checkpoint_root(enriched.sparkSession)
+    days = days.checkpoint()
+    totals = days.groupBy("day").agg(F.sum("n").alias("n"))
+    # One row that lists the days of the period, with the pickups of all cells.
+    period = totals.agg(
+        F.sum("n").alias("all_cells"), F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"),
+        F.sequence(F.date_add(F.min("day"), 1), F.greatest(F.max("day"), F.date_add(F.min("day"), 1))).alias("dates"), (F.max("day") > F.min("day")).alias("splits"),
+    ).filter("splits")
+    cells = days.groupBy("cell").agg(F.sum("n").alias("own"), F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("own_by_day"))
+    so_far = Window.partitionBy("cell").orderBy("change_date").rowsBetween(Window.unboundedPreceding, 0)
+    day_before = F.date_sub("change_date", 1)
+    before = lambda by_day: F.sum(F.coalesce(F.try_element_at(by_day, day_before), F.lit(0))).over(so_far)
+    split = cells.crossJoin(F.broadcast(period)).withColumn("change_date", F.explode("dates")).select(
+        "cell", "change_date", "own", "all_cells", before("own_by_day").alias("c1"), before("by_day").alias("t1")
+    )
+    fit = lambda c, t: F.when(c > 0, c * F.ln(c / t)).otherwise(0.0)
+    c1, t1, c2, t2 = F.col("c1"), F.col("t1"), F.col("own") - F.col("c1"), F.col("all_cells") - F.col("t1")
+    scored = split.select(
+        "cell", "change_date", (c1 / t1).alias("share_before"), (c2 / t2).alias("share_after"),
+        (fit(c1, t1) + fit(c2, t2) - fit(F.col("own"), F.col("all_cells"))).alias("score"),
+    ).withColumn("best", F.max("score").over(Window.partitionBy("cell")))
+    first = F.min(F.struct("change_date", "share_before", "share_after", "score")).alias("first")
+    return scored.filter(F.col("score") >= F.col("best") - 1e-9).groupBy("cell").agg(first).select("cell", "first.*")
+
+
 # --- jobs over the source tables ---------------------------------------------------
 
 
@@ -204,3 +275,12 @@ def publish_private_routes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_hour_travel_times_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return route_hour_travel_times(read_table(spark, sf_dir, "station_rides"))
+
+
+def fastest_zone_connections_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return fastest_zone_connections(read_table(spark, sf_dir, "station_rides"))
+
+
+def cell_demand_change_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Over the whole trip period."""
+    return cell_demand_change(enriched_trips(read_trips(spark, sf_dir), "2014-02-22", "2014-03-14"))
