@@ -270,6 +270,62 @@ def test_one_of_two_runs_gets_the_lock(spark, scratch, monkeypatch):
         assert sorted(most) == [0, 1]
 
 
+def test_a_failed_renewal_lets_nobody_in(spark, scratch, monkeypatch):
+    root, day = fresh(scratch, "renewal"), dt.date(2014, 3, 1)
+    real, failures = snapshots._write_text, []
+
+    def failing(spark, path, text):
+        if "/locks/" in path and not text and len(failures) < 2:
+            failures.append(path)
+            raise OSError("made up for this test")
+        real(spark, path, text)
+
+    monkeypatch.setattr(snapshots, "_write_text", failing)
+    with pytest.warns(UserWarning, match="not renewed"):
+        with stages.window_lock(spark, root, day, day, lease_seconds=4):
+            with pytest.raises(RuntimeError), stages.window_lock(spark, root, day, day, lease_seconds=4, wait_seconds=7):
+                pass
+    assert len(failures) == 2
+
+
+def test_a_run_that_lost_its_lock_publishes_nothing(spark, scratch):
+    root, day = fresh(scratch, "lost"), dt.date(2014, 3, 1)
+    table = os.path.join(root, "t")
+    with stages.window_lock(spark, root, day, day):
+        snapshots.publish(spark.range(1), table)
+        with open(os.path.join(root, "locks", f"{day}_{day}.000000002"), "w"):
+            pass  # another run's claim
+        with pytest.raises(stages.LockLost):
+            snapshots.publish(spark.range(2), table)
+    assert snapshots.read_current(spark, table).count() == 1
+
+
+def test_replaced_days_are_read_in_one_scan(spark, scratch):
+    table = os.path.join(fresh(scratch, "days"), "t")
+    first = dt.date(2014, 3, 1)
+    days = [first + dt.timedelta(days=i) for i in range(8)]
+
+    def rows(value, *chosen):
+        return spark.createDataFrame([(value, d) for d in chosen], "value int, pickup_date date")
+
+    def stored():
+        return {r.pickup_date: r.value for r in snapshots.read_current(spark, table).collect()}
+
+    snapshots.publish(rows(-1, first), table, ["pickup_date"], replaces=(first, first))
+    assert stored() == {first: -1}  # no whole snapshot below
+    snapshots.publish(rows(0, None, *days), table, ["pickup_date"])
+    replacing = [threading.Thread(target=lambda i=i: snapshots.publish(rows(i, days[i]), table, ["pickup_date"], replaces=(days[i],) * 2)) for i in range(1, 7)]
+    for t in replacing:
+        t.start()
+    for t in replacing:
+        t.join()
+    assert stored() == {None: 0, **{d: i if i < 7 else 0 for i, d in enumerate(days)}}
+    snapshots.publish(rows(9), table, ["pickup_date"], replaces=(days[2], days[4]))  # days that became empty
+    assert stored() == {None: 0, **{d: i if i < 7 else 0 for i, d in enumerate(days) if not 2 <= i <= 4}}
+    plan = snapshots.read_current(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "snapshot" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_window_run_is_idempotent_and_locked(spark, sf0001, scratch):
     root = fresh(scratch, "run")
     trips = read_trips(spark, sf0001)

@@ -19,6 +19,7 @@ import contextlib
 import datetime as dt
 import threading
 import time
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,10 @@ def report_stage(
     return snapshots.read_current(spark, p["report"]).select(*REPORT_COLUMNS)
 
 
+class LockLost(RuntimeError):
+    pass
+
+
 @contextlib.contextmanager
 def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int = 60, wait_seconds: float = 180):
     """Hold the run lock of one window for the duration of a run.
@@ -102,6 +107,10 @@ def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int =
     renewed. Whoever creates the next number first has it, which the file system
     grants to one run only, be it after a release or after a lease has lapsed
     because its run died. A second run waits up to ``wait_seconds`` and then fails.
+
+    A renewal that fails is tried again. Before a table written inside becomes visible, the
+    claim is renewed once more and must still be the newest; a run that has lost it raises
+    :class:`LockLost` and leaves the tables as they are.
     """
     folder = _paths(root)["locks"]
     window = f"{start.isoformat()}_{end.isoformat()}"
@@ -121,7 +130,8 @@ def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int =
     deadline = time.time() + wait_seconds
     while True:
         number, until = newest()
-        claim = f"{folder}/{window}.{number + 1:09d}"
+        mine = number + 1
+        claim = f"{folder}/{window}.{mine:09d}"
         if until <= time.time() and snapshots.create_new(spark, claim):
             break
         if time.time() >= deadline:
@@ -131,13 +141,26 @@ def window_lock(spark: SparkSession, root: str, start, end, lease_seconds: int =
     stop = threading.Event()
 
     def renew() -> None:
-        while not stop.wait(lease_seconds / 4):
+        pause = lease_seconds / 4
+        while not stop.wait(pause):
+            try:
+                snapshots._write_text(spark, claim, "")
+                pause = lease_seconds / 4
+            except Exception as error:
+                warnings.warn(f"lease of {claim} not renewed, trying again: {error}")
+                pause = min(1.0, lease_seconds / 20)
+
+    def must_hold() -> None:
+        if newest()[0] == mine:
             snapshots._write_text(spark, claim, "")
+        if newest()[0] != mine:
+            raise LockLost(f"another run of window {start}..{end} has taken over from {claim}")
 
     beat = threading.Thread(target=renew, name="window-lock-lease", daemon=True)
     beat.start()
     try:
-        yield
+        with snapshots.checked_by(must_hold):
+            yield
     finally:
         stop.set()
         beat.join()

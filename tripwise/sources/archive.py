@@ -88,7 +88,7 @@ def export_daily_csv(
             if not snapshots._exists(spark, folder):
                 snapshots._write_text(spark, f"{folder}/part-00000-empty.csv", HEADER + "\n")
         snapshots._write_text(spark, f"{target}/{snapshots.SCHEMA_FILE}", TRIP_SCHEMA.json())
-        snapshots._write_text(spark, f"{target}/{snapshots.MARKER}", "")
+        snapshots.commit(spark, target)
     except BaseException:
         snapshots._remove_own(spark, target)
         raise

@@ -1,6 +1,6 @@
 """Atomic table replacement by immutable snapshots.
 
-A table at location ``L`` is a set of snapshot folders ``L/v<stamp>-<id>``.
+A table at location ``L`` is a set of snapshot folders ``L/snapshot=v<stamp>-<id>``.
 Spark writes a new snapshot in full; once its job has committed, the schema
 file and then a ``_COMMITTED`` marker are added, and readers take the newest
 snapshot that carries the marker.
@@ -9,13 +9,20 @@ readable until the new ones are complete, a failed or stopped write is never
 visible, and nothing is renamed or removed. The table's schema travels in
 ``_schema.json`` inside each snapshot, so an empty table still reads with
 its columns.
+
+A snapshot may hold a range of days only and says so in its name. Each day then
+belongs to the newest snapshot that covers it. The folder names make ``snapshot`` a partition
+column, so a table of any number of snapshots is read in one scan of the folders that count.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +31,26 @@ from pyspark.sql import types as T
 
 SCHEMA_FILE = "_schema.json"
 PARTITIONS_FILE = "_partitions.json"
-REPLACES_FILE = "_replaces.json"
 MARKER = "_COMMITTED"
+PREFIX = "snapshot="
+
+_before_commit: ContextVar[Callable[[], None] | None] = ContextVar("before_commit", default=None)
 
 
 class TableNotFound(FileNotFoundError):
     pass
 
 
+@contextlib.contextmanager
+def checked_by(check: Callable[[], None]) -> Iterator[None]:
+    """Call ``check`` before each snapshot of this thread becomes visible; if it raises, none does."""
+    token = _before_commit.set(check)
+    try:
+        yield
+    finally:
+        _before_commit.reset(token)
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -98,7 +117,7 @@ def snapshots(spark: SparkSession, location: str) -> list[str]:
     names = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and fs.exists(status.getPath().suffix("/" + MARKER)):
+        if status.isDirectory() and name.startswith(PREFIX) and fs.exists(status.getPath().suffix("/" + MARKER)):
             names.append(name)
     return [f"{location.rstrip('/')}/{n}" for n in sorted(names)]
 
@@ -112,9 +131,18 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return current_snapshot(spark, location) is not None
 
 
-def _new_snapshot_path(location: str) -> str:
+def _new_snapshot_path(location: str, days: tuple[dt.date, dt.date] | None = None) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{location.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    held = "".join(f".{day.isoformat()}" for day in days or ())
+    return f"{location.rstrip('/')}/{PREFIX}v{stamp}-{uuid.uuid4().hex[:8]}{held}"
+
+
+def commit(spark: SparkSession, target: str) -> None:
+    """Add the marker that makes a snapshot visible."""
+    check = _before_commit.get()
+    if check:
+        check()
+    _write_text(spark, f"{target}/{MARKER}", "")
 
 
 def publish(
@@ -128,19 +156,15 @@ def publish(
     """Write ``df`` as the table's new current snapshot; returns its folder.
 
     With ``replaces``, a first and last value of the (date) partition column, only
-    that range changes: the snapshot names the one before it, whose other
-    partitions stay part of the table without being copied.
+    that range changes. Writers of different ranges don't disturb each other; where ranges
+    overlap, the one that began last wins.
 
     The write must complete and the marker must be written before readers
     switch to it; on failure the partial folder is removed and the
     previous snapshot stays current.
     """
     spark = df.sparkSession
-    base = current_snapshot(spark, location) if replaces else None
-    while base and _within(_replaced(spark, base), replaces):
-        # All that this older one changed is replaced again.
-        base = _replaced(spark, base)["base"]
-    target = _new_snapshot_path(location)
+    target = _new_snapshot_path(location, replaces)
     partition_by = list(partition_by or [])
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
     part_cols = [df.schema[c] for c in partition_by]
@@ -154,40 +178,29 @@ def publish(
         writer.save(target)
         _write_text(spark, f"{target}/{SCHEMA_FILE}", schema.json())
         _write_text(spark, f"{target}/{PARTITIONS_FILE}", json.dumps(partition_by))
-        if base:
-            first, last = (d.isoformat() for d in replaces)
-            _write_text(spark, f"{target}/{REPLACES_FILE}", json.dumps({"base": base, "first": first, "last": last}))
-        # the marker that makes the snapshot visible comes last
-        _write_text(spark, f"{target}/{MARKER}", "")
+        commit(spark, target)
     except BaseException:
         _remove_own(spark, target)
         raise
     return target
 
 
-def read_snapshot(spark: SparkSession, snapshot: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    schema = T.StructType.fromJson(json.loads(_read_text(spark, f"{snapshot}/{SCHEMA_FILE}")))
-    reader = spark.read.format(fmt).schema(schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    df = reader.load(snapshot).select(*[f.name for f in schema.fields])
-    change = _replaced(spark, snapshot)
-    if change:
-        (day,) = json.loads(_read_text(spark, f"{snapshot}/{PARTITIONS_FILE}"))
-        in_range = F.col(day).between(*(F.lit(dt.date.fromisoformat(change[k])) for k in ("first", "last")))
-        others = read_snapshot(spark, change["base"], fmt, options).filter(~in_range | F.col(day).isNull())
-        df = others.unionByName(df)
-    return df
-
+def _days_of(snapshot: str) -> list[str]:
+    """First and last day that a snapshot holds; none if it is the whole table."""
+    return snapshot.rsplit("/", 1)[1].split(".")[1:]
 
-def _replaced(spark: SparkSession, snapshot: str) -> dict | None:
-    """The range that a snapshot changed and the snapshot it builds on, if it holds a range only."""
-    note = f"{snapshot}/{REPLACES_FILE}"
-    return json.loads(_read_text(spark, note)) if _exists(spark, note) else None
 
-
-def _within(change: dict | None, days: tuple[dt.date, dt.date]) -> bool:
-    return change is not None and days[0].isoformat() <= change["first"] and change["last"] <= days[1].isoformat()
+def _counting(spark: SparkSession, location: str) -> list[str]:
+    """The snapshots that the table consists of, newest first: down to the newest whole
+    one, without those whose days have all been replaced since."""
+    found: list[str] = []
+    for snapshot in reversed(snapshots(spark, location)):
+        days = _days_of(snapshot)
+        if not days:
+            return [*found, snapshot]
+        if not any(first <= days[0] and days[1] <= last for first, last in map(_days_of, found)):
+            found.append(snapshot)
+    return found
 
 
 def partition_columns(spark: SparkSession, location: str) -> list[str]:
@@ -199,8 +212,21 @@ def partition_columns(spark: SparkSession, location: str) -> list[str]:
 
 
 def read_current(spark: SparkSession, location: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """The table's newest committed snapshot (raises TableNotFound if none)."""
-    snap = current_snapshot(spark, location)
-    if snap is None:
+    """The table's committed rows (raises TableNotFound if there is no snapshot)."""
+    parts = _counting(spark, location)
+    if not parts:
         raise TableNotFound(location)
-    return read_snapshot(spark, snap, fmt, options)
+    schema = T.StructType.fromJson(json.loads(_read_text(spark, f"{parts[0]}/{SCHEMA_FILE}")))
+    reader = spark.read.format(fmt).schema(schema)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    if not _days_of(parts[0]):
+        return reader.load(parts[0]).select(*schema.names)
+    (day,) = json.loads(_read_text(spark, f"{parts[0]}/{PARTITIONS_FILE}"))
+    owner = F
+    for part in parts:
+        held = [F.lit(dt.date.fromisoformat(d)) for d in _days_of(part)]
+        name = F.lit(part.rsplit(PREFIX, 1)[1])
+        owner = owner.when(F.col(day).between(*held), name) if held else owner.otherwise(name)
+    rows = reader.option("basePath", location).load(parts)
+    return rows.filter(F.col(PREFIX.rstrip("=")) == owner).select(*schema.names)
