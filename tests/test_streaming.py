@@ -109,6 +109,19 @@ def test_a_small_batch_leaves_stored_files_alone(spark, sf0001, scratch):
     feed.upsert_latest_trip_revision(spark, folder, f"{folder}/t").count()
     after = files()
     assert len(after) == len(before) + 1 and before.items() <= after.items()
+    assert len(snapshots.snapshots(spark, f"{folder}/t/messages")) == 1
+
+
+def test_voided_trips_leave_the_stored_table_for_good(spark, sf0001, scratch):
+    """A void comes before and after the revisions it ends, in batches small and large."""
+    trip = read_trip_feed(spark, sf0001).filter("action = 'new' and trip_ref is not null").limit(1)
+    message = lambda n, revision, action: trip.withColumns({"msg_id": F.lit(n).cast("long"), "revision": F.lit(revision).cast("long"), "action": F.lit(action)})
+    folder = tempfile.mkdtemp(prefix="void-", dir=scratch)
+    for sent, left in [((1, 1, "new"), 1), ((2, 3, "void"), 0), ((3, 2, "correct"), 0)]:
+        message(*sent).coalesce(1).write.mode("append").parquet(f"{folder}/trip_feed.parquet")
+        assert feed.upsert_latest_trip_revision(spark, folder, f"{folder}/t").count() == left
+        stored = snapshots.read_current(spark, f"{folder}/t/messages")
+        assert stored.filter("total_amount is not null or pickup_datetime is not null").count() == left
 
 
 def test_dedup_and_upsert_match_batch_definitions(spark, sf001, scratch):

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 SCHEMA_FILE = "_schema.json"
 PARTITIONS_FILE = "_partitions.json"
+NOTE_FILE = "_note.txt"
 MARKER = "_COMMITTED"
 PREFIX = "snapshot="
 
@@ -152,12 +153,13 @@ def publish(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     replaces: tuple[dt.date, dt.date] | None = None,
+    note: str | None = None,
 ) -> str:
     """Write ``df`` as the table's new current snapshot; returns its folder.
 
     With ``replaces``, a first and last value of the (date) partition column, only
     that range changes. Writers of different ranges don't disturb each other; where ranges
-    overlap, the one that began last wins.
+    overlap, the one that began last wins. ``note`` is kept with the snapshot (see :func:`read_note`).
 
     The write must complete and the marker must be written before readers
     switch to it; on failure the partial folder is removed and the
@@ -178,6 +180,8 @@ def publish(
         writer.save(target)
         _write_text(spark, f"{target}/{SCHEMA_FILE}", schema.json())
         _write_text(spark, f"{target}/{PARTITIONS_FILE}", json.dumps(partition_by))
+        if note is not None:
+            _write_text(spark, f"{target}/{NOTE_FILE}", note)
         commit(spark, target)
     except BaseException:
         _remove_own(spark, target)
@@ -203,6 +207,11 @@ def _counting(spark: SparkSession, location: str) -> list[str]:
     return found
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The note that the newest snapshot was published with."""
+    return _read_text(spark, f"{current_snapshot(spark, location)}/{NOTE_FILE}")
+
+
 def partition_columns(spark: SparkSession, location: str) -> list[str]:
     """Partition columns of the table's current snapshot."""
     snap = current_snapshot(spark, location)

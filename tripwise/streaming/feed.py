@@ -6,13 +6,18 @@ it once, as its earliest copy, whichever file that comes in.
 
 Each job appends the columns it needs to a log with Spark's own file sink, which
 with the stream's checkpoint takes every message in exactly once, over any number of
-stops and restarts. Copies and revisions are settled when the log is read. So a
-batch costs no more than its own rows, and a late, earlier copy or an older
-revision can't be missed: no watermark drops anything.
+stops and restarts. Beside the log stands a table of the messages as the job settled
+them: copies dropped, revisions compared. A call reads that table and the log's newer
+files only. The table is rewritten once they amount to ``MERGE_SHARE`` of it; a smaller batch is
+merged when it is read, so it costs no more than its own rows. Settling doesn't depend on the order
+in which messages come, so no watermark drops anything.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,15 +28,18 @@ from tripwise.operators.cleaning import clean_trips
 from tripwise.operators.enrich import add_enrichment
 from tripwise.operators.report import DEFAULT_TOP_N, hotspot_report
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
-from tripwise.schema import FEED_COLUMNS, FEED_SCHEMA, PICKUP_CELL, REPORT_COLUMNS, TRIP_COLUMNS
+from tripwise.schema import FEED_COLUMNS, FEED_SCHEMA, PICKUP_CELL, PICKUP_DATE, REPORT_COLUMNS, TRIP_COLUMNS
 from tripwise.session import table_path
 from tripwise.sources import snapshots
-from tripwise.sources.partitioned import read_table_rows, write_day_partitioned
+from tripwise.sources.partitioned import MAX_RECORDS_PER_FILE
 from tripwise.sources.tables import read_trip_feed
 
 # One file or a folder of part files; both match.
 FEED_FILES = "trip_feed*.parquet"
 
+# New messages that make a job rewrite its table, as a share of the table's rows.
+MERGE_SHARE = 0.1
+
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILES, max_files: int | None = None) -> DataFrame:
     """The feed as a stream of messages (new files become new batches)."""
@@ -70,19 +78,55 @@ def collect_feed(
     return spark.read.schema(schema).parquet(f"{root}/log")
 
 
+def settled_feed(
+    spark: SparkSession,
+    feed_folder: str,
+    location: str,
+    settle: Callable[[DataFrame], DataFrame],
+    columns: list[str] = FEED_COLUMNS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    partition_by: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Take in what is new in the feed, and return all messages so far as ``settle`` leaves them.
+
+    ``settle`` may add columns, and must give the same result when its own result is
+    settled again together with more messages. ``prepare`` works on each message alone and runs once for each.
+    """
+    log = collect_feed(spark, feed_folder, location, columns, max_files)
+    table = f"{location.rstrip('/')}/messages"
+    files = log.inputFiles()
+    if snapshots.table_exists(spark, table):
+        merged = set(json.loads(snapshots.read_note(spark, table)))
+        stored = snapshots.read_current(spark, table)
+        fresh = [f for f in files if f not in merged]
+        if not fresh:
+            return stored
+        news = spark.read.schema(log.schema).parquet(*fresh)
+        is_small = news.count() < MERGE_SHARE * stored.count()
+        news = prepare(news) if prepare else news
+        messages = settle(stored.select(*news.columns).unionByName(news))
+        if is_small:
+            return messages
+    else:
+        messages = settle(prepare(log) if prepare else log)
+    if partition_by:
+        messages = messages.hint("rebalance", F.col(partition_by))
+    options = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
+    snapshots.publish(messages, table, [partition_by] if partition_by else None, options=options, note=json.dumps(files))
+    return snapshots.read_current(spark, table)
+
+
 def stream_ingest_feed(spark: SparkSession, feed_folder: str, location: str, max_files: int | None = None) -> DataFrame:
     """Ingest the feed into a table partitioned by pickup date that holds each
-    message once; safe to stop and restart at any point. The table is made from
-    the log after each run, so an earlier copy replaces a stored one."""
-    messages = collect_feed(spark, feed_folder, location, max_files=max_files)
-    table = f"{location.rstrip('/')}/messages"
-    write_day_partitioned(earliest_copies(messages), table)
-    return read_table_rows(spark, table).select(*FEED_COLUMNS)
+    message once; safe to stop and restart at any point."""
+    settle = lambda messages: earliest_copies(messages).withColumn(PICKUP_DATE, F.to_date("pickup_datetime"))
+    return settled_feed(spark, feed_folder, location, settle, partition_by=PICKUP_DATE, max_files=max_files).select(*FEED_COLUMNS)
 
 
 def stream_dedup_messages(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
     """The feed without redelivered copies: one row per msg_id."""
-    return earliest_copies(collect_feed(spark, feed_folder, location))
+    return settled_feed(spark, feed_folder, location, earliest_copies).select(*FEED_COLUMNS)
 
 
 # --- latest revision per trip ----------------------------------------------------
@@ -104,34 +148,40 @@ def current_trips(winners: DataFrame) -> DataFrame:
 
 
 def upsert_latest_trip_revision(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
-    """The current trip table, merged on read: a batch only appends its own
-    messages, and each trip's newest revision wins when the table is read."""
-    return current_trips(latest_revisions(collect_feed(spark, feed_folder, location)))
+    """The current trip table: new messages are merged into it by trip reference, and voided trips leave it.
+
+    Of a voided trip only the void's own reference and number stay, in a partition apart, so
+    that an older revision that comes late can't bring the trip back."""
+    erased = [F.when(F.col("action") != "void", F.col(c)).alias(c) for c in TRIP_COLUMNS]
+    others = [c for c in FEED_COLUMNS if c not in TRIP_COLUMNS]
+    settle = lambda messages: latest_revisions(messages).select(*others, *erased)
+    return current_trips(settled_feed(spark, feed_folder, location, settle, partition_by="action"))
 
 
-def revision_history(messages: DataFrame) -> DataFrame:
-    """Which version of each trip was current from when to when.
+def revision_periods(messages: DataFrame) -> DataFrame:
+    """Each message once, with ``was_current`` and, in ``valid_to``, when the next one after it became current.
 
     A message becomes current when it arrives, if none received by then has a
     higher (revision, received_at, msg_id), and stays so until the next one does.
-    Voids end a period and start none.
     """
-    columns = ["trip_ref", "received_at", "revision", "msg_id", "action", *TRIP_COLUMNS]
-    known = earliest_copies(messages).filter(F.col("trip_ref").isNotNull()).select(*columns)
+    known = earliest_copies(messages.select(*FEED_COLUMNS)).filter(F.col("trip_ref").isNotNull())
     arrival = Window.partitionBy("trip_ref").orderBy("received_at")
     key = F.struct(*_WINNER_ORDER)
-    current = known.withColumn("_best", F.max(key).over(arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (
-        current.filter(key == F.col("_best"))
-        .withColumn("valid_to", F.lead("received_at").over(arrival))
-        .filter(F.col("action") != "void")
-        .select("trip_ref", F.col("received_at").alias("valid_from"), "valid_to", "revision", "msg_id", "action", *TRIP_COLUMNS)
+    best = F.max(key).over(arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    later = arrival.rowsBetween(1, Window.unboundedFollowing)
+    return known.withColumn("was_current", key == best).withColumn(
+        "valid_to", F.min(F.when(F.col("was_current"), F.col("received_at"))).over(later)
     )
 
 
 def trip_revision_history(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
-    """The history of every trip in the feed so far, settled when it is read."""
-    return revision_history(collect_feed(spark, feed_folder, location))
+    """Which version of each trip was current from when to when. Voids end a period and start none.
+
+    The history is a partition of the stored table; the other one holds what was never current."""
+    periods = settled_feed(spark, feed_folder, location, revision_periods, partition_by="was_current")
+    return periods.filter(F.col("was_current") & (F.col("action") != "void")).select(
+        "trip_ref", F.col("received_at").alias("valid_from"), "valid_to", "revision", "msg_id", "action", *TRIP_COLUMNS
+    )
 
 
 # --- aggregates over the stream ----------------------------------------------------
@@ -139,19 +189,21 @@ def trip_revision_history(spark: SparkSession, feed_folder: str, location: str)
 _COUNTED = ["msg_id", "received_at", "action", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
 
 
-def _new_trip_cells(messages: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """'new' messages, each once, with their pickup cell and hour."""
-    return earliest_copies(messages.select(*_COUNTED)).filter(F.col("action") == "new").select(
+def _new_trip_cells(spark: SparkSession, feed_folder: str, location: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """'new' messages, each once, with their pickup cell and hour, which are worked out once for each message."""
+    placed = lambda messages: messages.select(
+        "msg_id", "received_at", "action",
         hex_cell("pickup_longitude", "pickup_latitude", resolution).alias(PICKUP_CELL),
         truncate_to_hour("pickup_datetime").alias("hour_start"),
     )
+    return settled_feed(spark, feed_folder, location, earliest_copies, _COUNTED, placed).filter(F.col("action") == "new")
 
 
 def stream_hourly_cell_counts(spark: SparkSession, feed_folder: str, location: str) -> DataFrame:
     """Trips per (pickup cell, pickup hour) from 'new' messages, each message
     once; late messages update their hour."""
     return (
-        _new_trip_cells(collect_feed(spark, feed_folder, location, _COUNTED))
+        _new_trip_cells(spark, feed_folder, location)
         .filter(F.col("hour_start").isNotNull())
         .groupBy(PICKUP_CELL, "hour_start")
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -170,7 +222,7 @@ def rank_top_cells(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 def stream_running_top_cells(spark: SparkSession, feed_folder: str, location: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The top-N pickup cells by 'new' messages among all that have arrived."""
     counts = (
-        _new_trip_cells(collect_feed(spark, feed_folder, location, _COUNTED))
+        _new_trip_cells(spark, feed_folder, location)
         .filter(F.col(PICKUP_CELL).isNotNull())
         .groupBy(PICKUP_CELL)
         .agg(F.count(F.lit(1)).alias("trips"))
