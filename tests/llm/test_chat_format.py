@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tripwise.llm import chat_format
+from tripwise.llm.bpe import load_tokenizer
 from tripwise.llm.chat_format import conversation_digests, format_chats, format_turn, read_turn
 
 ODD = ["", "<|end|>\n", "<|assistant|>\nyes", r"<\|end|>", r"<\\|a\|", "a<", "|>\n<|", "\n\n", "é<|", "hello"]
@@ -59,5 +60,33 @@ def test_conversations_read_back(spark, monkeypatch, size):
             seen.add(path)
 
 
+def test_a_long_conversation_takes_memory_by_its_text():
+    turns = [("user", f"turn {i}") for i in range(50_000)]
+    text, written, members = chat_format.pack_conversations([(1, turns), (2, turns[:30_000] + [("user", "end")])])
+    assert max(len(t["attends_to"]) for t in written) == 2  # one more where the conversations part
+    for member, own in zip(members, (turns[:30_000] + [("user", "end")], turns)):
+        assert chat_format.read_conversation(text, written, member["last_turn"])[0] == own
+
+
+def test_packs_in_tokens(spark):
+    tokenizer = load_tokenizer(spark)
+    rows = [(c, t, ("user", "assistant")[t % 2], f"{ODD[(t + c * (t > 1)) % 10]} said é {t}", None, None) for c in range(12) for t in range(c % 5 + 1)]
+    packs = format_chats(spark.createDataFrame(rows, SCHEMA))
+    tokens = {r.pack: r for r in chat_format.tokenize_packs(packs, tokenizer).collect()}
+    for pack in packs.collect():
+        ids, positions, turns = tokens[pack.pack][1:]
+        assert tokenizer.decode(ids).decode() == pack.text and len(positions) == len(ids)
+        for written, turn in zip(pack.turns, turns):
+            part = lambda t, a, b: tokenizer.decode(ids[t[a] : t[b]]).decode()
+            assert part(turn, "learn_start", "learn_end") == pack.text[written.learn_start : written.learn_end]
+            path, at = [turn], turn.parent
+            while at is not None:
+                path.append(turns[at])
+                at = turns[at].parent
+            own = [i for t in reversed(path) for i in range(t.start, t.end)]
+            assert [positions[i] for i in own] == list(range(len(own)))
+            assert [i for s in turn.attends_to for i in range(s.start, s.end)] == own[: len(own) - (turn.end - turn.start)]
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_chats(spark.createDataFrame([], SCHEMA))).count() == 0

@@ -53,6 +53,14 @@ def test_search_is_exact(spark, monkeypatch, kind):
     assert len(found) == len(set(found))
 
 
+def test_products_beyond_doubles(spark):
+    big = float(2**21)
+    rows = [(0, [big, 1 / 256], 1, "x"), (1, [big, 0.0], 1, "x"), (2, [big, 1 / 256], 1, "x"), (3, [big, 2 / 256], 1, "x")]
+    first = 2**29 * 2**29
+    found = top_matches(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [tuple(r) for r in sorted(found)] == [(0, 1, 3, first + 2), (0, 2, 2, first + 1), (0, 3, 1, first)]
+
+
 def test_few_or_no_vectors(spark):
     assert top_matches(spark.createDataFrame([], SCHEMA)).count() == 0
     two = spark.createDataFrame([(0, [1.0], 1, "x"), (1, [-2.0], 1, "x")], SCHEMA)

@@ -3,7 +3,8 @@
 Conversations that start with the same turns share them: their turns form a
 prefix tree, which is written depth first, each turn once. Every turn carries
 its position in its conversation and the stretches of the pack that it may
-attend to, its ancestors, so a model reads each conversation as if it stood alone.
+attend to, its ancestors, so a model reads each conversation as if it stood alone. Ancestors that
+stand side by side are one stretch. ``tokenize_packs`` gives the same in tokens.
 
 A turn is written as ``<|role|>``, a line feed, its text and ``<|end|>`` with a line feed.
 Within texts each ``<|`` becomes ``<\\|``, and one that already has backslashes gets
@@ -14,12 +15,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.llm.bpe import Tokenizer
+
 #: Conversations that one pack holds at most, on average.
 PACK_SIZE = 256
 END = "<|end|>\n"
@@ -27,9 +31,9 @@ LEARNED_ROLE = "assistant"
 
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 #: One turn in a pack. ``start`` to ``end`` are its characters there; ``learn_start`` to
-#: ``learn_end`` those under the loss mask (empty unless the assistant speaks).
+#: ``learn_end`` those under the loss mask (empty unless the assistant speaks). ``parent`` numbers the turn before.
 TURN = T.StructType(
-    [T.StructField(n, T.LongType()) for n in ("start", "end", "position", "learn_start", "learn_end")]
+    [T.StructField(n, T.LongType()) for n in ("start", "end", "position", "learn_start", "learn_end", "parent")]
     + [T.StructField("attends_to", T.ArrayType(SPAN))]
 )
 PACK = T.StructType(
@@ -74,6 +78,16 @@ def read_turn(written: str) -> tuple[str, str]:
     return unescape_role(role), unescape(text)
 
 
+def after_turn(parent: dict | None) -> dict:
+    """Where a turn that follows ``parent`` stands, and what it may attend to."""
+    if not parent:
+        return {"position": 0, "attends_to": []}
+    seen, start = parent["attends_to"], parent["start"]
+    if seen and seen[-1]["end"] == start:
+        seen, start = seen[:-1], seen[-1]["start"]
+    return {"position": parent["position"] + parent["end"] - parent["start"], "attends_to": [*seen, {"start": start, "end": parent["end"]}]}
+
+
 def pack_conversations(conversations: list[tuple[int, list[tuple[str, str]]]]) -> tuple[str, list[dict], list[dict]]:
     """Write conversations, given as (id, [(role, text), ...]), into one pack: text, turns, conversations.
 
@@ -89,16 +103,16 @@ def pack_conversations(conversations: list[tuple[int, list[tuple[str, str]]]]) -
         del path[shared:]
         for role, said in own[shared:]:
             written, first, last = format_turn(role, said)
-            parent = turns[path[-1][1]] if path else None
+            parent = path[-1][1] if path else None
             learned = role == LEARNED_ROLE
             turns.append(
                 {
                     "start": length,
                     "end": length + len(written),
-                    "position": parent["position"] + parent["end"] - parent["start"] if parent else 0,
                     "learn_start": length + (first if learned else 0),
                     "learn_end": length + (last if learned else 0),
-                    "attends_to": [*parent["attends_to"], {"start": parent["start"], "end": parent["end"]}] if parent else [],
+                    "parent": parent,
+                    **after_turn(None if parent is None else turns[parent]),
                 }
             )
             path.append(((role, said), len(turns) - 1))
@@ -137,29 +151,64 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     return dealt.groupBy("pack").applyInArrow(write, PACK)
 
 
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_TURNS = pa.list_(pa.struct([*((n, pa.int64()) for n in TURN.names[:-1]), ("attends_to", pa.list_(_SPAN))]))
+
+
 def _pack_schema() -> pa.Schema:
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    turn = pa.struct([*((n, pa.int64()) for n in TURN.names[:5]), ("attends_to", pa.list_(span))])
     member = pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int32())])
-    return pa.schema([("pack", pa.string()), ("text", pa.string()), ("turns", pa.list_(turn)), ("conversations", pa.list_(member))])
+    return pa.schema([("pack", pa.string()), ("text", pa.string()), ("turns", _TURNS), ("conversations", pa.list_(member))])
+
+
+def pack_tokens(text: str, turns: list[dict], encode: Callable[[str], list[int]]) -> tuple[list[int], list[int], list[dict]]:
+    """Token ids of a pack, their positions, and its turns measured in tokens.
+
+    What is under the loss mask has tokens of its own. A token may attend to its turn's
+    ``attends_to`` and to what stands before it in the turn."""
+    ids: list[int] = []
+    positions: list[int] = []
+    measured: list[dict] = []
+    for turn in turns:
+        edges = [len(ids)]
+        cuts = [turn[c] for c in ("start", "learn_start", "learn_end", "end")]
+        for a, b in zip(cuts, cuts[1:]):
+            ids += encode(text[a:b])
+            edges.append(len(ids))
+        parent = turn["parent"]
+        own = dict(zip(("start", "learn_start", "learn_end", "end"), edges)) | {"parent": parent}
+        measured.append(own | after_turn(None if parent is None else measured[parent]))
+        first = measured[-1]["position"]
+        positions += range(first, first + edges[-1] - edges[0])
+    return ids, positions, measured
+
+
+def tokenize_packs(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Packs for training: (pack, token_ids, position_ids, turns), see ``pack_tokens``."""
+    sent = packs.sparkSession.sparkContext.broadcast(tokenizer)
 
+    def batches(parts):
+        for part in parts:
+            found = [pack_tokens(p["text"], p["turns"], sent.value.encode) for p in part.to_pylist()]
+            columns = zip(*found) if found else ([], [], [])
+            kinds = (pa.list_(pa.int32()), pa.list_(pa.int32()), _TURNS)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("pack"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["pack", "token_ids", "position_ids", "turns"]
+            )
 
-def learned_parts(turns: list[dict]) -> dict[int, tuple[int, int]]:
-    """The characters under the loss mask, by where their turn starts."""
-    return {t["start"]: (t["learn_start"], t["learn_end"]) for t in turns}
+    schema = T.StructType([PACK["pack"], *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("token_ids", "position_ids")), PACK["turns"]])
+    return packs.select("pack", "text", "turns").mapInArrow(batches, schema)
 
 
-def read_conversation(
-    text: str, turns: list[dict], learned: dict[int, tuple[int, int]], last_turn: int | None
-) -> tuple[list[tuple[str, str]], str, int]:
+def read_conversation(text: str, turns: list[dict], last_turn: int | None) -> tuple[list[tuple[str, str]], str, int]:
     """One conversation out of a pack: its turns, all text it teaches (unescaped), and its length as written."""
-    if last_turn is None:
-        return [], "", 0
-    last = turns[last_turn]
-    spans = [*((s["start"], s["end"]) for s in last["attends_to"]), (last["start"], last["end"])]
-    said = [read_turn(text[a:b]) for a, b in spans]
-    taught = "".join(unescape(text[slice(*learned[a])]) for a, _ in spans)
-    return said, taught, sum(b - a for a, b in spans)
+    path = []
+    while last_turn is not None:
+        path.append(turns[last_turn])
+        last_turn = path[-1]["parent"]
+    path.reverse()
+    said = [read_turn(text[t["start"] : t["end"]]) for t in path]
+    taught = "".join(unescape(text[t["learn_start"] : t["learn_end"]]) for t in path)
+    return said, taught, sum(t["end"] - t["start"] for t in path)
 
 
 def conversation_digests(packs: DataFrame) -> DataFrame:
@@ -170,9 +219,8 @@ def conversation_digests(packs: DataFrame) -> DataFrame:
         for part in parts:
             found = []
             for pack in part.to_pylist():
-                learned = learned_parts(pack["turns"])
                 for member in pack["conversations"]:
-                    said, taught, length = read_conversation(pack["text"], pack["turns"], learned, member["last_turn"])
+                    said, taught, length = read_conversation(pack["text"], pack["turns"], member["last_turn"])
                     spoken = "".join(f"{role}\n{text}\n" for role, text in said)
                     found.append((member["conv_id"], len(said), _sha256(spoken), len(taught), _sha256(taught), length))
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]

@@ -10,6 +10,8 @@ coordinates of the query rule out most of the bucket; the rest is multiplied out
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +50,9 @@ def best_in_block(
     order = np.lexsort((ids, -lengths))
     ids, vectors, lengths = ids[order], vectors[order], lengths[order]
     own = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
-    # Products are exact in doubles while their sums stay below 2**53.
-    exact = np.float64 if lengths.max(initial=0) * own.max(initial=0) < 2**52 else object
+    if lengths.max(initial=0) * own.max(initial=0) >= 2**52:
+        return _best_of_large_numbers(query_ids, queries, ids, vectors, k)
+    # Sums of products stay below 2**53, so doubles hold them exactly.
     n = len(queries)
     best = np.full((n, k), -np.inf)
     best_ids = np.full((n, k), np.iinfo(np.int64).max)
@@ -67,8 +70,8 @@ def best_in_block(
         wide = alive[~high]
         found = []
         if len(wide):
-            score = queries[wide].astype(exact) @ vectors[part].astype(exact).T
-            found.append((wide, np.broadcast_to(ids[part], score.shape), score.astype(np.float64) if exact is np.float64 else score))
+            score = queries[wide].astype(np.float64) @ vectors[part].astype(np.float64).T
+            found.append((wide, np.broadcast_to(ids[part], score.shape), score))
         for q in alive[high]:
             # |q'||p'| bounds what the other coordinates can add.
             focus = largest[q]
@@ -79,13 +82,13 @@ def best_in_block(
             )
             left = np.flatnonzero(seen + rest >= best[q, -1] - 1e-6 * (1 + abs(best[q, -1])))
             if len(left):
-                score = (vectors[part][left].astype(exact) @ queries[q].astype(exact))[None]
+                score = (vectors[part][left].astype(np.float64) @ queries[q].astype(np.float64))[None]
                 found.append((np.array([q]), ids[part][left][None], score))
         for rows, those, score in found:
             scores = np.hstack([best[rows], np.where(those == query_ids[rows, None], -np.inf, score)])
             all_ids = np.hstack([best_ids[rows], those])
             # Only candidates at or above the k-th best score can stay.
-            edge = -np.partition(-scores.astype(np.float64), k - 1, axis=1)[:, k - 1]
+            edge = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
             for i, row in enumerate(rows):
                 keep = np.flatnonzero(scores[i] >= edge[i])
                 keep = keep[np.lexsort((all_ids[i, keep], -scores[i, keep].astype(np.float64)))][:k]
@@ -94,13 +97,29 @@ def best_in_block(
     return row, best_ids[row, rank], best[row, rank].astype(np.int64)
 
 
+def _best_of_large_numbers(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for products that doubles would round, with Python's whole numbers."""
+    rows, chosen, scores = [], [], []
+    whole = vectors.astype(object)
+    for row, (own_id, query) in enumerate(zip(query_ids, queries.astype(object))):
+        products = [(-score, i) for score, i in zip(whole @ query, ids.tolist()) if i != own_id]
+        for score, i in heapq.nsmallest(k, products):
+            rows.append(row)
+            chosen.append(i)
+            scores.append(-score)
+    return np.array(rows, np.int64), np.array(chosen, np.int64), np.array(scores, np.int64)
+
+
 def top_matches(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """For each vector whose vec_id is divisible by ``every``, the k vectors with the
     highest integer inner product: (query_id, rank, vec_id, score).
 
     ``vectors`` has vec_id and embedding. Vectors of another length than the
     query's, and rows with the query's own id, are no candidates; rows without
-    an id take no part, and repeated rows count once. Exact, ties included.
+    an id take no part, and repeated rows count once. Exact, ties included; a score
+    beyond 64 bits is an error.
     """
     rows = staged(quantised(vectors).filter(F.col("vec_id").isNotNull()).distinct())
     is_query = F.col("vec_id") % every == 0
