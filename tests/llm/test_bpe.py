@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -60,3 +62,14 @@ def test_tables(spark, tokenizer, library):
     wanted = sorted((str(r[0]), library.encode_ordinary(r[1] or "")) for r in rows)
     assert sorted((str(r["doc_id"]), r["token_ids"]) for r in found) == wanted
     assert bpe.token_digests(spark.createDataFrame([], DOCS), tokenizer).count() == 0
+
+
+def test_digests_of_ids_and_of_what_they_decode_to(spark, tokenizer, library):
+    rows = odd_documents()
+    expected = Counter()
+    for doc_id, text, *_ in rows:
+        ids = library.encode_ordinary(text or "")
+        digests = (hashlib.sha256(" ".join(map(str, ids)).encode()), hashlib.sha256((text or "").encode()))
+        expected[doc_id, len(ids), *(d.hexdigest() for d in digests)] += 1
+    found = bpe.token_digests(spark.createDataFrame(rows, DOCS).repartition(3), tokenizer).collect()
+    assert Counter(map(tuple, found)) == expected

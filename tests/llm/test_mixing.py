@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -63,6 +64,20 @@ def test_any_stretch_of_the_schedule_is_mixed(spark):
             assert abs(rank - slot * n / 420) < 3
 
 
+def test_mixed_documents_come_as_often_and_in_the_order_planned(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
+    rnd = random.Random(2)
+    rows = [(i, "word " * rnd.choice([1, 5, 40]), None, rnd.choice(["a", "b", "b", None]), 0, None, None) for i in range(120)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plan = {r.doc_id: r for r in mixing.mix_sources(mixing.document_sizes(docs)).collect()}
+    times = {i: math.floor(r.taken / r["size"] + 0.5) for i, r in plan.items()}
+    order = [i for turn in (1, 2) for i in sorted((i for i in times if times[i] >= turn), key=lambda i: plan[i].first_slot)]
+    found = [r.doc_id for r in mixing.mixed_documents(docs).collect()]
+    assert Counter(found) == Counter(order) and len(set(times.values())) > 1
+    # Documents of one slot come in any order.
+    assert [plan[i].first_slot for i in found] == [plan[i].first_slot for i in order]
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     mixed = mixing.mixed_documents(docs)

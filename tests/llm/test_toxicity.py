@@ -44,6 +44,43 @@ def test_windows_cover_every_word():
         assert set(ids[:, owner == 1][real[:, owner == 1]]) == {0, 1, 2}
 
 
+def slow_score(model, text):
+    """The network word by word, over every window by itself."""
+    w, words = model.weights, toxicity.split_words(text) or [b""]
+    gate = lambda x: 1 / (1 + np.exp(-x))
+    n = toxicity.STATE
+
+    def read(window, way):
+        h, states = np.zeros(n), []
+        for word in window:
+            grams = [w["grams"][row] for row in toxicity.char_grams([word])[0]]
+            vector = np.concatenate([w["words"][model.vocabulary.get(word, 0)], np.mean(grams, axis=0)])
+            x = vector @ w[f"{way}_in"] + w[f"{way}_bias"]
+            r, z = np.split(gate(x[: 2 * n] + h @ w[f"{way}_gates"]), 2)
+            h = (1 - z) * h + z * np.tanh(x[2 * n :] + (r * h) @ w[f"{way}_new"])
+            states.append(h)
+        return states
+
+    best = -np.inf
+    for start in range(0, max(1, len(words) - toxicity.WINDOW + toxicity.STRIDE), toxicity.STRIDE):
+        window = words[start : start + toxicity.WINDOW]
+        states = [np.concatenate(s) for s in zip(read(window, "ahead"), read(window[::-1], "back")[::-1])]
+        focus = np.exp([4 * np.tanh(s) @ w["attend"] for s in states])
+        pooled = sum(f * s for f, s in zip(focus / focus.sum(), states))
+        best = max(best, 4 * pooled @ w["out"] + w["bias"][0])
+    return gate(best)
+
+
+def test_scores_match_a_plain_loop(spark):
+    texts = ["all is fine here", "you moron you"] * 10  # made up for the test
+    model = toxicity.train(texts, [0, 1] * 10, epochs=2)
+    rows = [r for r in odd_documents() if len(r[1] or "") < 5000] + [(900, "fine " * 150 + "you moron", None, None, 0, None, None)]
+    found = toxicity.with_toxicity(spark.createDataFrame(rows, DOCS).repartition(3), model).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.score == pytest.approx(slow_score(model, r.doc.text), abs=1e-4)
+
+
 def test_held_out_rows_are_told_apart(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
