@@ -8,6 +8,11 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a table; ``run`` writes it to
 the shared checkpoint folder and hands the next stage what it reads back.
+
+All stages take NULLs in any column, texts of any length and repeated rows, and an empty table gives an
+empty one. A NULL text is an empty text: it is never toxic, equals other empty texts, has no words to mix, and so
+leaves the corpus in the mixing stage at the latest. Other columns, whatever their names, stay as they are
+up to the last stage, which returns counts and digests by doc_id.
 """
 
 from __future__ import annotations
