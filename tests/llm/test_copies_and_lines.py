@@ -24,10 +24,11 @@ def by_row(rows):
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
-@pytest.mark.parametrize("hits", [20, 3])
-def test_copies_are_grouped_and_one_row_stays(spark, monkeypatch, keep, hits):
-    # With 3 hits, common texts take the path for very frequent ones.
+@pytest.mark.parametrize("hits, range_bytes", [(20, 1 << 28), (3, 1 << 28), (20, 2000)])
+def test_copies_are_grouped_and_one_row_stays(spark, monkeypatch, keep, hits, range_bytes):
+    # With 3 hits, common texts take the path for very frequent ones; small ranges are more than Spark's usual number.
     monkeypatch.setattr(exact_dedup, "SAMPLE_HITS", hits)
+    monkeypatch.setattr(exact_dedup, "RANGE_BYTES", range_bytes)
     rows = odd_documents()
     groups = defaultdict(list)
     for r in rows:

@@ -8,10 +8,13 @@ share of the table never travel: they are counted where they are read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tripwise.llm.staging import staged
 from tripwise.llm.text import lower_ascii, or_empty, sha256_hex
 from tripwise.sources.tables import read_table
 
@@ -20,6 +23,8 @@ EDGE = 48
 #: Rows sampled to find texts with very many copies, and how many of them a text must hold.
 SAMPLE_ROWS = 20_000
 SAMPLE_HITS = 20
+#: Bytes of text that a range may hold; larger tables get more ranges than Spark's usual number.
+RANGE_BYTES = 256 << 20
 
 
 def _place(text: Column) -> dict[str, Column]:
@@ -46,10 +51,13 @@ def mark_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     spark = docs.sparkSession
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")
-    # The row number tells repeated rows apart; it depends on the input's files alone.
+    # The row number tells repeated rows apart.
     rows = docs.select(row, F.monotonically_increasing_id().alias("_row")).withColumns(_place(F.col("doc.text")))
     place = ["_head", "_length", "_tail"]
-    total = docs.count()
+    total, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ranges = math.ceil(size / RANGE_BYTES)
+    # Without a number, Spark may also join ranges that turn out small.
+    number = [ranges] if ranges > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
     frequent = (
         docs.sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=1)
         .select(F.xxhash64(*_place(F.col("text")).values()).alias("_key"))
@@ -67,7 +75,7 @@ def mark_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     same = W.partitionBy(*place, "_text")
     sorted_rows = (
         rows.filter(~is_frequent)
-        .repartitionByRange(*place)
+        .repartitionByRange(*number, *place)
         .withColumn("_text", lower_ascii(F.col("doc.text")))
         .withColumn("best", best(rank).over(same))
         .withColumn("size", F.count(F.lit(1)).over(same))
@@ -75,7 +83,8 @@ def mark_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     )
     if not frequent_keys:
         return sorted_rows
-    there = rows.filter(is_frequent).withColumn("text_sha256", sha256_hex(lower_ascii(F.col("doc.text"))))
+    # Stored, as both uses must see the same row numbers, even if the input comes in another order when it is read again.
+    there = staged(rows.filter(is_frequent).select("doc", "_row", sha256_hex(lower_ascii(F.col("doc.text"))).alias("text_sha256")))
     groups = there.groupBy("text_sha256").agg(best(rank).alias("best"), F.count(F.lit(1)).alias("size"))
     counted = there.join(groups, "text_sha256").select("doc", *found, "text_sha256")
     return sorted_rows.unionByName(counted)
