@@ -107,22 +107,20 @@ def cell_center(cell: str | Column) -> Column:
     return _cell_center_udf(_c(cell))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _cell_ring_udf(cells: pd.Series) -> pd.Series:
-    ids = h3core.string_to_cell(cells.fillna("").tolist())
-    out: list[list[str] | None] = [None] * len(ids)
-    ok = np.flatnonzero(ids != 0)
-    if ok.size:
-        res = h3core.get_resolution(ids[ok])
-        for r in np.unique(res):
-            sel = ok[res == r]
-            ring = h3core.cell_neighbors(ids[sel])
-            for row, own, nbrs in zip(sel, ids[sel], ring):
-                uniq = sorted({int(n) for n in nbrs if n and n != own})
-                out[row] = [format(n, "x") for n in uniq]
-    return pd.Series(out)
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _neighbors_udf(cells: pd.Series) -> pd.Series:
+    ids = cells.to_numpy()
+    res = h3core.get_resolution(ids)
+    rings = np.zeros((len(ids), 6), dtype=np.int64)
+    for r in np.unique(res):
+        rings[res == r] = h3core.cell_neighbors(ids[res == r])
+    return pd.Series(list(rings))
 
 
 def cell_ring(cell: str | Column) -> Column:
-    """Cells at grid distance exactly one (six, five next to a pentagon)."""
-    return _cell_ring_udf(_c(cell))
+    """Cells at grid distance exactly one (six, or five around a pentagon), in
+    the order of their ids; NULL for no cell."""
+    own = string_to_cell(cell)
+    # Ids need all their bits, which pandas loses in a column with NULLs.
+    near = F.filter(_neighbors_udf(F.coalesce(own, F.lit(0))), lambda n: (n != 0) & (n != own))
+    return F.when(own.isNotNull(), F.transform(F.array_sort(F.array_distinct(near)), cell_to_string))
