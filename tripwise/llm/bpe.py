@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.staging import sent_to_tasks
 from tripwise.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -195,13 +196,13 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _by_text(docs: DataFrame, tokenizer: Tokenizer, schema: str, of) -> DataFrame:
     """doc_id and the columns that ``of(tokenizer, ids)`` makes from each text's ids."""
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = sent_to_tasks(docs.sparkSession, tokenizer)
     names = [part.split()[0] for part in schema.split(", ")]
     types = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
     kinds = [types[part.split()[1]] for part in schema.split(", ")]
 
     def batches(parts):
-        own = sent.value
+        own = sent()
         for part in parts:
             texts = part.column("text")
             for at in range(0, len(texts), 256):

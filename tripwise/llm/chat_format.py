@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.llm.bpe import Tokenizer
+from tripwise.llm.staging import sent_to_tasks
 
 #: Conversations that one pack holds at most, on average.
 PACK_SIZE = 256
@@ -184,11 +185,12 @@ def pack_tokens(text: str, turns: list[dict], encode: Callable[[str], list[int]]
 
 def tokenize_packs(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Packs for training: (pack, token_ids, position_ids, turns), see ``pack_tokens``."""
-    sent = packs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = sent_to_tasks(packs.sparkSession, tokenizer)
 
     def batches(parts):
+        encode = sent().encode
         for part in parts:
-            found = [pack_tokens(p["text"], p["turns"], sent.value.encode) for p in part.to_pylist()]
+            found = [pack_tokens(p["text"], p["turns"], encode) for p in part.to_pylist()]
             columns = zip(*found) if found else ([], [], [])
             kinds = (pa.list_(pa.int32()), pa.list_(pa.int32()), _TURNS)
             yield pa.RecordBatch.from_arrays(

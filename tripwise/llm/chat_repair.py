@@ -79,7 +79,6 @@ def align(initials: str, faults: str, target: str, limit: float = math.inf) -> t
     return cost[0][0], "".join(audit)
 
 
-@lru_cache(maxsize=1 << 14)
 def piece_paths(initials: str, faults: str, before: str) -> dict[str, tuple[int, str]]:
     """For each role that a piece may end on, the least cost and its edits, starting after ``before``."""
     doomed = faults.count("-")
@@ -135,6 +134,8 @@ def repair_plan(signs: DataFrame) -> DataFrame:
     def backwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each role before a piece, the way through it that makes the rest cheapest."""
 
+        paths_of = lru_cache(maxsize=1 << 14)(piece_paths)
+
         def rows() -> Iterator[dict]:
             current, rest = None, {}
             for piece in _listed(batches):
@@ -142,7 +143,7 @@ def repair_plan(signs: DataFrame) -> DataFrame:
                     current, rest = piece["chat"], {role: INSERT * len(end) for role, end in ENDINGS.items()}
                 options, costs = [], {}
                 for before in ENDINGS if piece["piece"] else [""]:
-                    paths = piece_paths(piece["initials"], piece["faults"], before)
+                    paths = paths_of(piece["initials"], piece["faults"], before)
                     total, audit, after = min((c + rest[a], audit, a) for a, (c, audit) in paths.items() if a in rest)
                     costs[before] = total
                     options.append({"before": before, "after": after, "cost": paths[after][0], "audit": audit})

@@ -1,9 +1,13 @@
-"""Intermediate tables and distributed running totals."""
+"""Intermediate tables, distributed running totals and values sent to tasks."""
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,6 +27,14 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast a value of bounded size; calling the result inside a task unpacks it.
+
+    The value's class travels along, as executors may not have this package."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def literal_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
     """A small constant table, built as literals inside the plan."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in rows]

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.staging import sent_to_tasks
 from tripwise.sources.tables import read_table
 
 #: Score from which a text counts as toxic.
@@ -313,11 +314,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")
     if model is None:
         return docs.select(row, F.lit(0.0).alias("score"))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = sent_to_tasks(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(sent.value)
+        scorer = Scorer(sent())
         for part in parts:
             values = []
             for at in range(0, len(part), 64):
