@@ -86,3 +86,14 @@ def test_one_of_each_group_stays(spark):
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(r["doc_id"] for r in kept) == Counter([3, 9, None])
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_group_is_named_alike_for_all_its_fingerprints(spark, monkeypatch):
+    # Made-up fingerprints: chains of three, with the smallest doc_id at either end or in the middle.
+    rows = []
+    for apart, ids in [(0, (10, 11, 12)), (0b000111 << 40, (22, 20, 21)), (0b111000 << 40, (32, 31, 30))]:
+        rows += [(i, apart | fp) for i, fp in zip(ids, (0b0, 0b11, 0b1111))]
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda docs, _: docs)
+    prints = spark.createDataFrame([*rows, (99, -1)], "doc_id long, fp long")
+    found = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicate_groups(prints).collect()}
+    assert found == {i: i // 10 * 10 for i, _ in rows} | {99: 99}
