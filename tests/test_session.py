@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from tripwise import session
 
 
@@ -18,6 +22,15 @@ def test_output_root_prefers_the_explicit_setting(spark):
     assert path.startswith(session.output_root(spark)) and path.endswith("/raw_trips")
 
 
+@pytest.mark.parametrize("warehouse", ["/mnt/shared/tables", "file:/mnt/shared/tables/", "hdfs://names/tables"])
+def test_a_cluster_keeps_tables_in_its_warehouse(warehouse):
+    # A stand-in for a cluster's session: its warehouse may be a mounted folder.
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=SimpleNamespace(master="spark://head:7077")
+    )
+    assert session.output_root(cluster) == warehouse.rstrip("/") + "/tripwise"
+
+
 def test_checkpoint_root_reads_the_session(spark):
     assert session.checkpoint_root(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
 
