@@ -98,6 +98,22 @@ def test_trait_rules(spark, enriched):
     assert all(found[rule] == pytest.approx(values) for rule, values in expected.items())
 
 
+def test_frequent_sets_are_sought_among_numbers_of_frequent_traits(enriched, monkeypatch):
+    sought = []
+
+    class Watched(traits.FPGrowth):
+        def fit(self, trips):
+            sought.append(trips)
+            return super().fit(trips)
+
+    monkeypatch.setattr(traits, "FPGrowth", Watched)
+    traits.trait_rules(enriched, 15)
+    (trips,) = sought
+    assert trips.schema["items"].dataType.simpleString() == "array<int>" and trips.count() == enriched.count()
+    counts = trips.select(F.explode("items").alias("item")).groupBy("item").count().collect()
+    assert counts and all(r["count"] * 100 >= 15 * enriched.count() for r in counts)
+
+
 def test_map_rectangles(spark, enriched, scratch):
     location = os.path.join(scratch, f"by_place_{enriched.count()}")
     row = dict.fromkeys(ENRICHED_SCHEMA.names)

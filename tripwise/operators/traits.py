@@ -16,11 +16,19 @@ TRAIT_COLUMNS = [
 ]
 
 
+def _named_traits() -> list[Column]:
+    named = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), F.col(c).cast("string"))) for c in TRAIT_COLUMNS]
+    return [*named, F.when(F.col("tip_amount") > 0, "tipped=yes").when(F.col("tip_amount").isNotNull(), "tipped=no")]
+
+
 def trip_traits() -> Column:
     """A trip's traits as texts ``column=value``; NULL columns give none."""
-    named = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), F.col(c).cast("string"))) for c in TRAIT_COLUMNS]
-    tipped = F.when(F.col("tip_amount") > 0, "tipped=yes").when(F.col("tip_amount").isNotNull(), "tipped=no")
-    return F.array_compact(F.array(*named, tipped))
+    return F.array_compact(F.array(*_named_traits()))
+
+
+def numbered_traits(known: Column) -> Column:
+    """A trip's traits as their places, from 1, in the array ``known``; others are left out."""
+    return F.array_compact(F.array(*(F.nullif(F.array_position(known, t), F.lit(0)).cast("int") for t in _named_traits())))
 
 
 def trait_rules(enriched: DataFrame, percent: int = 1, gain_percent: int = 20) -> DataFrame:
@@ -29,17 +37,22 @@ def trait_rules(enriched: DataFrame, percent: int = 1, gain_percent: int = 20) -
     A rule holds for at least ``percent`` of all trips, and its confidence exceeds that of every rule
     with fewer conditions by at least ``gain_percent``, so that no needless condition is listed.
 
-    Spark's FP-growth finds the frequent sets of traits. All else sees these sets only, whose
+    Spark's FP-growth finds the frequent sets of traits. It keeps all trips at hand, so they hold
+    numbers instead of texts, and only of traits that are frequent by themselves. All else sees these sets only, whose
     number depends on the required share and not on the number of trips. Counts are compared as
     whole numbers, so that limits are met exactly.
     """
     checkpoint_root(enriched.sparkSession)
-    trips = enriched.select(trip_traits().alias("items")).checkpoint()
+    trips = enriched.select(*TRAIT_COLUMNS, "tip_amount").checkpoint()
     total = trips.count()
+    # Each column has at most 100 / percent such values.
+    frequent = trips.select(F.explode(trip_traits()).alias("trait")).groupBy("trait").count().filter(F.col("count") * 100 >= total * percent)
+    known = F.array(*(F.lit(r["trait"]) for r in frequent.orderBy(F.desc("count"), "trait").collect())).cast("array<string>")
     # A little lower, as the exact limit follows.
-    model = FPGrowth(itemsCol="items", minSupport=percent / 100 * 0.999).fit(trips)
+    model = FPGrowth(itemsCol="items", minSupport=percent / 100 * 0.999).fit(trips.select(numbered_traits(known).alias("items")))
     sets = (
-        model.freqItemsets.filter(F.col("freq") * 100 >= total * percent).select(F.array_sort("items").alias("traits"), F.col("freq").alias("n"))
+        model.freqItemsets.filter(F.col("freq") * 100 >= total * percent)
+        .select(F.array_sort(F.transform("items", lambda i: F.element_at(known, i))).alias("traits"), F.col("freq").alias("n"))
         .unionByName(enriched.sparkSession.range(1).select(F.array().cast("array<string>").alias("traits"), F.lit(total).cast("long").alias("n")))
         .checkpoint()
     )
