@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripwise import session
 
@@ -39,3 +40,11 @@ def test_recommended_settings_do_not_override_explicit_ones(spark):
     s = session.build_session(**{"spark.sql.sources.partitionOverwriteMode": "static"})
     assert s is spark
     assert s.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+
+
+def test_stored_tables_do_not_keep_the_estimates_of_joins(spark):
+    numbers = spark.range(10)
+    for _ in range(5):
+        numbers = session.stored(numbers.join(numbers.withColumnRenamed("id", "other"), numbers["id"] == F.col("other")).select("id"))
+    assert numbers.count() == 10
+    assert int(str(numbers._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000

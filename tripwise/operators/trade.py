@@ -9,7 +9,7 @@ from tripwise.functions.h3 import cell_parent
 from tripwise.operators.enrich import enriched_trips
 from tripwise.operators.graph import graph_nodes, trip_edges
 from tripwise.schema import DROPOFF_CELL, PICKUP_CELL
-from tripwise.session import checkpoint_root
+from tripwise.session import checkpoint_root, stored
 from tripwise.sources.tables import read_trips
 
 #: Gain in modularity below which a cell stays where it is.
@@ -66,31 +66,34 @@ def trade_groups(enriched: DataFrame, start_resolution: int = 6) -> DataFrame:
             .agg(F.max(F.when(~own, F.struct("pull", "to_group"))).alias("other"), F.max(F.when(own, F.col("pull"))).alias("own_pull"), F.sum(F.when(own, F.col("trade"))).alias("own_trade"))
         )
         stay = F.coalesce("own_pull", -F.col("ends") * (F.col("group_ends") - F.col("ends")) / (2 * total * total))
-        return (
+        return stored(
             grouped.join(sizes, "group").join(best, "cell", "left").withColumn("best", F.greatest("other", alone))
             .select("cell", "ends", "group", "group_ends", F.coalesce("own_trade", F.lit(0.0)).alias("own_trade"),
                     F.col("best.to_group").alias("to_group"), (F.col("best.pull") - stay).alias("gain"))
-            .checkpoint()
         )
 
     def moved(moves: DataFrame, goes: Column) -> DataFrame:
         return moves.select("cell", "ends", F.when(goes, F.col("to_group")).otherwise(F.col("group")).alias("group"))
 
     goes = F.col("gain") > LEAST_GAIN
-    together, before, quality, turn = True, None, None, 0
+    together, going, before, quality, turn = True, 0, None, None, 0
     while True:
         moves = with_best_move(grouped, turn)
         # Trips within cells count for any grouping alike.
-        inner, expected, wanting = moves.agg(F.sum("own_trade"), F.sum(F.col("ends") * F.col("group_ends")), F.count_if(goes)).first()
+        drawn = goes & (F.pmod(F.xxhash64("cell", F.lit(turn)), F.lit(2)) == 0)
+        inner, expected, wanting, next_going = moves.agg(
+            F.sum("own_trade"), F.sum(F.col("ends") * F.col("group_ends")), F.count_if(goes), F.count_if(drawn)
+        ).first()
         now = inner / (2 * total) - expected / (4 * total * total)
-        if together and quality is not None and now <= quality:
+        # Where no cell was drawn, nothing could overshoot.
+        if together and going and now <= quality:
             moves, together = before, False
         elif not wanting:
             break
         else:
-            before, quality = moves, now
+            before, quality, going = moves, now, next_going
         if together:
-            grouped = moved(moves, goes & (F.pmod(F.xxhash64("cell", F.lit(turn)), F.lit(2)) == 0))
+            grouped = moved(moves, drawn)
         else:
             chosen = _chosen_alone(moves.filter(goes)).withColumn("chosen", F.lit(True))
             grouped = moved(moves.join(chosen, "cell", "left"), F.coalesce("chosen", F.lit(False)))
