@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from tripwise.plans import jobs
+from tripwise.plans import jobs, stages
+from tripwise.sources.tables import read_trips
 
 
 def plan(df) -> str:
@@ -38,6 +41,13 @@ def test_report_is_one_grouping_and_pushes_its_limit(spark, sf001):
     assert p.count("Scan parquet") == 1
 
 
+def test_only_the_largest_counts_of_a_day_join_the_weeks(spark, sf001):
+    p = plan(stages.weekly_reports(read_trips(spark, sf001), dt.date(2014, 3, 7), dt.date(2014, 3, 9)))
+    # the plan is printed from its end, so what stands below the windows comes before them
+    days = p[p.index("Generate explode"):]
+    assert "WindowGroupLimit [report_date" in days and "WindowGroupLimit [window_end" not in days
+
+
 @pytest.mark.parametrize("name", ["enrich_hex_cells", "hotspot_report", "count_routes", "cell_neighbor_counts"])
 def test_no_row_at_a_time_python(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))

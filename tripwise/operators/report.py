@@ -88,12 +88,17 @@ def daily_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ranked_report(counts: DataFrame, n: int = DEFAULT_TOP_N, within: list[str] | None = None) -> DataFrame:
-    """The N largest counts of each ranking, labelled; separately for each value of ``within``."""
-    within, gid = list(within or []), F.col("_ranking")
+def largest_counts(counts: DataFrame, n: int, within: list[str]) -> DataFrame:
+    """The N largest counts of each ranking, separately for each value of ``within``."""
     order = Window.partitionBy(*within, "_ranking").orderBy(
         F.desc("hit_count"), F.asc(REPORT_DATE), F.asc_nulls_first(PICKUP_CELL), F.asc_nulls_first(DROPOFF_CELL)
     )
+    return counts.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def ranked_report(counts: DataFrame, n: int = DEFAULT_TOP_N, within: list[str] | None = None) -> DataFrame:
+    """The N largest counts of each ranking, labelled; separately for each value of ``within``."""
+    within, gid = list(within or []), F.col("_ranking")
     # grouping_id has one bit per grouping column, pickup the highest:
     # 2 = dropoff grouped out, 4 = pickup grouped out, 0 = all three present.
     label = (
@@ -101,8 +106,6 @@ def ranked_report(counts: DataFrame, n: int = DEFAULT_TOP_N, within: list[str] |
         .when(gid == 4, F.lit(DROPOFF_LABEL.format(n=n)))
         .otherwise(F.lit(ROUTES_LABEL.format(n=n)))
     )
-    return (
-        counts.withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= n)
-        .select(*within, PICKUP_CELL, DROPOFF_CELL, F.col("hit_count").cast("long").alias("hit_count"), label.alias("label"), REPORT_DATE)
+    return largest_counts(counts, n, within).select(
+        *within, PICKUP_CELL, DROPOFF_CELL, F.col("hit_count").cast("long").alias("hit_count"), label.alias("label"), REPORT_DATE
     )

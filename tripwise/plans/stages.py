@@ -28,7 +28,7 @@ from tripwise.functions.h3 import DEFAULT_RESOLUTION
 from tripwise.functions.temporal import DateLike, parse_window
 from tripwise.operators.cleaning import clean_trips
 from tripwise.operators.enrich import add_enrichment, enriched_trips
-from tripwise.operators.report import DEFAULT_TOP_N, daily_counts, hotspot_report, ranked_report
+from tripwise.operators.report import DEFAULT_TOP_N, daily_counts, hotspot_report, largest_counts, ranked_report
 from tripwise.operators.window import DEFAULT_END, DEFAULT_START
 from tripwise.schema import ENRICHED_COLUMNS, PICKUP_DATE, REPORT_COLUMNS, REPORT_DATE, TRIP_COLUMNS
 from tripwise.session import table_path
@@ -232,18 +232,24 @@ def rebuild_from_daily_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restore_from_export(spark, _paths(root)["archive"], f"{root}/rebuilt")
 
 
+def weekly_reports(trips: DataFrame, first_end: dt.date, last_end: dt.date, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The report of every seven-day window that ends from ``first_end`` to ``last_end``.
+
+    Trips are cleaned, placed and counted once by day. A count that is not among the N largest of its own
+    day can't be among those of a window, so only these few join every window that they are in."""
+    enriched = enriched_trips(trips, first_end - dt.timedelta(days=6), last_end)
+    ends = F.sequence(F.greatest(F.col(REPORT_DATE), F.lit(first_end)), F.least(F.date_add(REPORT_DATE, 6), F.lit(last_end)))
+    of_days = largest_counts(daily_counts(enriched), n, [REPORT_DATE])
+    return ranked_report(of_days.withColumn("window_end", F.explode(ends)), n, ["window_end"])
+
+
 def backfill_weekly_reports(
     trips: DataFrame, location: str, first_end: DateLike, last_end: DateLike, n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Store the report of every seven-day window that ends from ``first_end`` to
-    ``last_end``; reports of other windows stay. Returns the stored table.
-
-    Trips are cleaned, placed and counted once by day, and the daily counts join every window they are in."""
+    ``last_end``; reports of other windows stay. Returns the stored table."""
     s, e = parse_window(first_end, last_end)
-    enriched = enriched_trips(trips, s - dt.timedelta(days=6), e)
-    ends = F.sequence(F.greatest(F.col(REPORT_DATE), F.lit(s)), F.least(F.date_add(REPORT_DATE, 6), F.lit(e)))
-    reports = ranked_report(daily_counts(enriched).withColumn("window_end", F.explode(ends)), n, ["window_end"])
-    snapshots.publish(reports, location, ["window_end"], replaces=(s, e))
+    snapshots.publish(weekly_reports(trips, s, e, n), location, ["window_end"], replaces=(s, e))
     return snapshots.read_current(trips.sparkSession, location).select("window_end", *REPORT_COLUMNS)
 
 
